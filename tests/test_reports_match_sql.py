@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from campaign_lens.operators import pricing, reports, summary
 from campaign_lens.plans import reporting
-from conftest import assert_same_rows, duck_over, sf_dir
+from conftest import assert_same_rows, data_root, duck_over
 
-SF = "0.01"
+FOLDERS = ("sf0.01", "odd")
 
 REPORT_RUNS = {
     "overview_kpis": reporting.overview_kpis_report,
@@ -30,30 +32,33 @@ REPORT_RUNS = {
 }
 
 
-@pytest.fixture(scope="module")
-def duck():
-    return duck_over(sf_dir(SF))
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request):
+    root = os.path.join(data_root(), request.param)
+    return root, duck_over(root)
 
 
-def test_daily_summary_matches_sql(spark, duck):
-    df = reporting.daily_summary_rebuild(spark, sf_dir(SF))
-    assert_same_rows(df, duck, summary.DAILY_SUMMARY_SQL)
+def test_daily_summary_matches_sql(spark, folder):
+    root, duck = folder
+    assert_same_rows(reporting.daily_summary_rebuild(spark, root), duck, summary.DAILY_SUMMARY_SQL)
 
 
-def test_enriched_summary_matches_sql(spark, duck):
-    df = reporting.enriched_summary_table(spark, sf_dir(SF))
-    assert_same_rows(df, duck, pricing.ENRICHED_SUMMARY_SQL)
+def test_enriched_summary_matches_sql(spark, folder):
+    root, duck = folder
+    assert_same_rows(reporting.enriched_summary_table(spark, root), duck, pricing.ENRICHED_SUMMARY_SQL)
 
 
-def test_eligible_offers_match_sql(spark, duck):
-    assert_same_rows(reporting.eligible_offer_flags(spark, sf_dir(SF)), duck, pricing.ELIGIBLE_OFFERS_SQL)
+def test_eligible_offers_match_sql(spark, folder):
+    root, duck = folder
+    assert_same_rows(reporting.eligible_offer_flags(spark, root), duck, pricing.ELIGIBLE_OFFERS_SQL)
 
 
-def test_offer_name_ids_match_sql(spark, duck):
-    assert_same_rows(reporting.offer_name_ids(spark, sf_dir(SF)), duck, pricing.OFFER_NAME_TO_ID_SQL)
+def test_offer_name_ids_match_sql(spark, folder):
+    root, duck = folder
+    assert_same_rows(reporting.offer_name_ids(spark, root), duck, pricing.OFFER_NAME_TO_ID_SQL)
 
 
 @pytest.mark.parametrize("name", sorted(REPORT_RUNS))
-def test_report_matches_sql(spark, duck, name):
-    df = REPORT_RUNS[name](spark, sf_dir(SF))
-    assert_same_rows(df, duck, reports.REFERENCE_SQL[name])
+def test_report_matches_sql(spark, folder, name):
+    root, duck = folder
+    assert_same_rows(REPORT_RUNS[name](spark, root), duck, reports.REFERENCE_SQL[name])
