@@ -331,3 +331,26 @@ def test_trim_keeps_last_periods_when_all_idle(spark, grain, keep):
     df = spark.createDataFrame(rows, "week_start date, label string, revenue double, cost double, profit double")
     out = periods.trim_idle_periods(df, "week_start", keep)
     assert [r.label for r in out.collect()] == ["W4", "W5", "W6", "W7"]
+
+
+def test_upsert_rejects_negative_amounts_and_later_rows_win(spark):
+    from campaign_lens.operators import overrides as ledger
+
+    # Made-up ledger and sheet: one existing key, a repeated key and a negative amount.
+    ts = datetime(2024, 1, 3, 0, 0, 0)
+    existing = overrides(
+        spark,
+        [{"id": "o1", "date": date(2024, 1, 2), "publisher_id": "1101", "offer_id": "1", "revenue_override": 5.0,
+          "cost_override": 1.0, "created_at": "c", "updated_at": "u"}],
+    )
+    up = _uploads(
+        spark,
+        [{"upload_id": 7, "kind": "overrides", "file_name": "o.csv", "uploaded_at": ts, "uploaded_by": "t",
+          "content": "Date,Publisher ID,Offer ID,Revenue Override,Cost Override\n"
+                     "2024-01-02,1101,1,10,2\n2024-01-02,1101,1,11,\n2024-01-05,1102,2,-3,1\n"}],
+    )
+    result, table, rejected = ledger.upsert_overrides(existing, up)
+    got = {(r.date, r.publisher_id): (r.revenue_override, r.cost_override, r.existed, r.updated) for r in result.collect()}
+    assert got == {(date(2024, 1, 2), "1101"): (11.0, None, True, True)}
+    assert table.collect()[0].id == "o1"
+    assert [(r.line, r.reason) for r in rejected.collect()] == [(4, "negative_amount")]
