@@ -97,7 +97,7 @@ def base_goals(reduced: DataFrame, steps: DataFrame, scope: tuple[str, ...]) ->
     rank_key = F.struct(prio.alias("p"), F.when(prio == 3, -F.col("users")).otherwise(0).alias("u"), g.alias("g"))
     fallback = goal_users.groupBy(*scope).agg(F.min_by("goal", rank_key).alias("_fallback"))
     first_step = steps.where(F.col("step") == 1).select("offerName", F.col("goal").alias("_configured"))
-    chosen = fallback.join(F.broadcast(first_step), on="offerName", how="left").select(
+    chosen = dimension_join(fallback, first_step, on="offerName", how="left").select(
         *scope,
         F.when(F.col("_configured").isNotNull(), "configured").otherwise("fallback").alias("mode"),
         F.coalesce(F.col("_configured"), F.col("_fallback")).alias("base_goal"),
@@ -139,7 +139,7 @@ def cohort_funnel(postbacks: DataFrame, game_configs: DataFrame, req: FunnelRequ
     members = reduced.join(cohort, on=[*scope, "cid"], how="inner")
     reach = members.groupBy(*scope, "goal").agg(F.count(F.lit(1)).alias("reached"))
 
-    configured = bases.where(F.col("mode") == "configured").join(F.broadcast(steps), on="offerName")
+    configured = dimension_join(bases.where(F.col("mode") == "configured"), steps, on="offerName", how="inner")
     configured = configured.join(reach, on=[*scope, "goal"], how="left").select(
         *scope,
         "mode",
