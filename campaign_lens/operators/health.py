@@ -358,3 +358,28 @@ def health_digest_tallies(enriched: DataFrame, slc: Slice, as_of: date, t: Healt
         .unionByName(tall(health_of("offer"), "offer_health", ["healthy", "watchlist", "at_risk"]))
         .unionByName(tall(drops, "valid_rate_drops", ["severe", "moderate", "minor"]))
     )
+
+
+def _day_over_day_sql() -> str:
+    from campaign_lens.functions import sqltext as q
+    from campaign_lens.operators.pricing import ENRICHED_SUMMARY_WITH
+
+    def side(col: str, day: str) -> str:
+        return f"CAST(coalesce(sum(CASE WHEN date = {day} THEN {col} END), 0) AS BIGINT)"
+
+    y, p = "(params.as_of - 1)", "(params.as_of - 2)"
+    return f"""WITH {ENRICHED_SUMMARY_WITH},
+params AS (SELECT max(date) AS as_of FROM postbacks)
+SELECT offerName,
+       {q.money_out(q.money_total(f'CASE WHEN date = {y} THEN revenue END'))} AS revenue_y,
+       {q.money_out(q.money_total(f'CASE WHEN date = {p} THEN revenue END'))} AS revenue_p,
+       {side('unique_installs', y)} AS installs_y, {side('unique_installs', p)} AS installs_p,
+       {side('conversions', y)} AS conversions_y, {side('conversions', p)} AS conversions_p,
+       {side('valid_conversions', y)} AS valid_y, {side('valid_conversions', p)} AS valid_p
+FROM enriched, params
+WHERE date IN ({y}, {p})
+GROUP BY offerName"""
+
+
+# Reference SQL (DuckDB) of day_over_day for the latest stored day.
+DAY_OVER_DAY_SQL = _day_over_day_sql()

@@ -111,3 +111,9 @@ def upsert_overrides(overrides: DataFrame, uploads: DataFrame) -> tuple[DataFram
     )
     result = ledger.select(*KEY, "revenue_override", "cost_override", "existed", "updated")
     return result, ledger.drop("existed", "updated"), rejected
+
+
+# Reference SQL (DuckDB) of the ledger cards.
+OVERRIDE_LEDGER_METRICS_SQL = """SELECT count(*) AS total, count(revenue_override) AS revenue_overrides,
+       count(cost_override) AS cost_overrides, max(updated_at) AS last_update
+FROM manual_overrides"""

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from campaign_lens.operators import pricing, reports, summary
-from campaign_lens.plans import reporting
+from campaign_lens.operators import browse, health, overrides, pricing, reports, summary
+from campaign_lens.plans import rawdata, reporting, structuring
 from conftest import assert_same_rows, data_root, duck_over
 
 FOLDERS = ("sf0.01", "odd")
@@ -62,3 +62,17 @@ def test_offer_name_ids_match_sql(spark, folder):
 def test_report_matches_sql(spark, folder, name):
     root, duck = folder
     assert_same_rows(REPORT_RUNS[name](spark, root), duck, reports.REFERENCE_SQL[name])
+
+
+OTHER_RUNS = {
+    "day_over_day": (reporting.day_over_day_report, health.DAY_OVER_DAY_SQL),
+    "data_coverage": (rawdata.data_coverage_status, browse.DATA_COVERAGE_SQL),
+    "override_ledger_metrics": (structuring.override_ledger_metrics_run, overrides.OVERRIDE_LEDGER_METRICS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(OTHER_RUNS))
+def test_other_queries_match_sql(spark, folder, name):
+    root, duck = folder
+    run, sql = OTHER_RUNS[name]
+    assert_same_rows(run(spark, root), duck, sql)
