@@ -12,7 +12,8 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the smallest node next to it."""
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     both = both.withColumnsRenamed({"high": "node", "low": "near"})
-    least = both.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
+    # from files, so that the join may split the links of a node with very many
+    least = staged(both.groupBy("node").agg(F.least("node", F.min("near")).alias("least")), "component-minima")
     return (
         both.join(least, "node")
         .where("near > node")
