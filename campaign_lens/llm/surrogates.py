@@ -48,7 +48,11 @@ PATTERNS = (
     rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN})(?= {_CAPITAL})",
     rf"(?<= )(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_GIVEN}|{TITLES})\.? ){_CAPITAL}",
 )
-ANY = "|".join(f"(?:{p})" for p in PATTERNS)
+#: None begins within a word, and one look for that spares all others.
+ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(f'(?:{p})' for p in PATTERNS)})"
+#: Cheap signs that a text may hold personal data: a digit, an at sign, or a title or given name.
+_INITIALS = "".join(sorted({n[0] for n in f"{_GIVEN}|{TITLES}".split("|")}))
+NAME_SIGN = rf"(?=[{_INITIALS}])(?<!\p{{L}})(?:{_GIVEN}|{TITLES})"
 MOST_ATTEMPTS = 60
 
 
@@ -91,10 +95,14 @@ def _core(kind: Column, value: Column) -> Column:
     )
 
 
-def _invented(key: str, kind: Column, core: Column, attempt: Column) -> Column:
+def _stream(key: str) -> Column:
+    """384 hexadecimal digits that follow from the key, the value and the attempt."""
+    secret = F.concat_ws("|", F.lit(key), "kind", "core", "attempt")
+    return F.concat(*[F.sha2(F.concat(secret, F.lit(f"|{n}")), 512) for n in range(3)])
+
+
+def _invented(key: str, kind: Column, core: Column, attempt: Column, stream: Column) -> Column:
     """The replacement of a core value at one attempt."""
-    secret = F.concat_ws("|", F.lit(key), kind, core, attempt)
-    stream = F.concat(*[F.sha2(F.concat(secret, F.lit(f"|{n}")), 512) for n in range(3)])
 
     def number(place: Column) -> Column:
         return F.conv(F.substring(stream, place * 2 % 380 + 1, F.lit(2)), 16, 10).cast("int")
@@ -165,7 +173,9 @@ def distinct_replacements(values: DataFrame, key: str) -> DataFrame:
     settled = values.where("kind = 'given'").select("kind", "core", names[F.col("core")].alias("replacement"))
     used = values.select("kind", F.col("core").alias("replacement"))
     for _ in range(MOST_ATTEMPTS):
-        tried = waiting.withColumn("replacement", _invented(key, F.col("kind"), F.col("core"), F.col("attempt")))
+        tried = waiting.withColumn("stream", _stream(key)).withColumn(
+            "replacement", _invented(key, *[F.col(c) for c in ("kind", "core", "attempt", "stream")])
+        )
         free = tried.join(used, ["kind", "replacement"], "left_anti")
         first = free.groupBy("kind", "replacement").agg(F.min("core").alias("core"))
         fresh = staged(first.select("kind", "core", "replacement"), "surrogates")
@@ -197,7 +207,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     some are split and put together again, so a value at any place in a text of any length is
     replaced once.  Repeated rows stay repeated and read alike.
     """
-    has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    signs = F.col("text").rlike("[0-9@]") | F.col("text").rlike(NAME_SIGN)
+    has = F.coalesce(signs & F.col("text").rlike(ANY), F.lit(False))
     columns = docs.columns
     found = staged(
         docs.where(has).select(F.struct(*columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "surrogate-texts"
