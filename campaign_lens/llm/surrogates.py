@@ -44,13 +44,14 @@ PATTERNS = (
     rf"{_ALONE}\d{{3}}-\d{{2}}-\d{{4}}{_END}",
     rf"{_ALONE}[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?{_END}",
     rf"{_ALONE}AKIA[0-9A-Z]{{16}}{_END}",
-    r"(?<=[ =:\"])(?=[\p{Alnum}]{12})(?<=(?i:token|password|passwd|secret|api_key)[ =:\"]{1,5})\p{Alnum}{12,}+",
+    r"(?<=[ =:\"])(?=\p{Alpha}*\d)(?<=(?i:token|password|passwd|secret|api_key) ?[=:] ?\"?)\p{Alnum}{12,}+",
     rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN})(?= {_CAPITAL})",
     rf"(?<= )(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_GIVEN}|{TITLES})\.? ){_CAPITAL}",
 )
 #: None begins within a word, and one look for that spares all others.
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(f'(?:{p})' for p in PATTERNS)})"
-#: Cheap signs that a text may hold personal data: a digit, an at sign, or a title or given name.
+#: Cheap signs that a text may hold personal data: a digit, an at sign, the
+#: start of an access key, or a title or given name.
 _INITIALS = "".join(sorted({n[0] for n in f"{_GIVEN}|{TITLES}".split("|")}))
 NAME_SIGN = rf"(?=[{_INITIALS}])(?<!\p{{L}})(?:{_GIVEN}|{TITLES})"
 MOST_ATTEMPTS = 60
@@ -207,7 +208,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     some are split and put together again, so a value at any place in a text of any length is
     replaced once.  Repeated rows stay repeated and read alike.
     """
-    signs = F.col("text").rlike("[0-9@]") | F.col("text").rlike(NAME_SIGN)
+    signs = F.col("text").rlike("[0-9@]|AKIA") | F.col("text").rlike(NAME_SIGN)
     has = F.coalesce(signs & F.col("text").rlike(ANY), F.lit(False))
     columns = docs.columns
     found = staged(
