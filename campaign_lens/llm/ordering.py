@@ -8,8 +8,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from campaign_lens.llm.common import staged
 from campaign_lens.llm.tokens import encoder
@@ -39,10 +41,21 @@ def shuffled_slots(index: np.ndarray, total: int, key: int, rounds: int = 6) ->
     return out.astype(np.int64)
 
 
+def _squeezed(ids: bytes) -> bytes:
+    """Ids on their way to their shard: all low bytes, then all high ones, compressed."""
+    return zstandard.compress(np.frombuffer(ids, np.uint8).reshape(-1, _ID.itemsize).T.tobytes(), 3)
+
+
+@F.pandas_udf(BinaryType())
+def _restored(squeezed: pd.Series) -> pd.Series:
+    return squeezed.map(lambda x: np.frombuffer(zstandard.decompress(x), np.uint8).reshape(_ID.itemsize, -1).T.tobytes())
+
+
 def token_sequences(docs: DataFrame, ranks_file: str, length: int, end_id: int) -> DataFrame:
     """The token stream of each input partition cut into sequences of ``length`` 16-bit ids.
 
     Every document ends with ``end_id``; the last sequence of a partition is filled up with it.
+    The ids are squeezed, since they are written and shuffled before they reach their place.
     """
     end = np.array([end_id], dtype=_ID).tobytes()
     size = length * _ID.itemsize
@@ -60,12 +73,12 @@ def token_sequences(docs: DataFrame, ranks_file: str, length: int, end_id: int)
                 stream = b"".join(parts)
                 full = len(stream) // size
                 rest = stream[full * size :]
-                cut = [stream[i * size : (i + 1) * size] for i in range(full)]
+                cut = [_squeezed(stream[i * size : (i + 1) * size]) for i in range(full)]
                 yield pa.RecordBatch.from_arrays([pa.array(range(at, at + full), pa.int64()), pa.array(cut, pa.binary())], names=["place", "ids"])
                 at += full
         if rest:
             last = rest + end * ((size - len(rest)) // _ID.itemsize)
-            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([last], pa.binary())], names=["place", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([_squeezed(last)], pa.binary())], names=["place", "ids"])
 
     cut = docs.select(F.col("text").cast("string")).mapInArrow(run, "place bigint, ids binary")
     return cut.withColumn("part", F.spark_partition_id())
@@ -94,7 +107,7 @@ def write_in_training_order(docs: DataFrame, path: str, ranks_file: str, key: in
     (
         placed.repartitionByRange(max(1, -(-total // SEQUENCES_A_SHARD)), "shard")
         .sortWithinPartitions("shard", "slot")
-        .select("shard", F.col("ids").cast("string").alias("value"))  # the bytes as they are
+        .select("shard", _restored("ids").cast("string").alias("value"))  # the bytes as they are
         .write.partitionBy("shard")
         .text(path)
     )
