@@ -22,14 +22,15 @@ def is_install(goal: Column | str) -> Column:
 
 def normalise_offer_id(offer: Column | str) -> Column:
     """An offer id as text: a value that reads as a number becomes its integer text
-    ("123.0" -> "123"); other text is trimmed; empty results become null."""
+    ("123.0" -> "123"), whatever its length; other text is trimmed; empty results become null."""
     o = F.trim(_col(offer))
-    num = o.try_cast("double")
-    as_int = F.when(
-        num.isNotNull() & ~F.isnan(num) & (F.abs(num) < F.lit(9.0e15)),
-        num.cast("long").cast("string"),
+    plain = r"^[+]?0*([0-9]+)([.][0-9]*)?$"
+    power = o.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+    out = (
+        F.when(o.rlike(plain), F.regexp_extract(o, plain, 1))
+        .when(power, F.coalesce(o.try_cast("double").try_cast("decimal(38,0)").cast("string"), o))
+        .otherwise(o)
     )
-    out = F.coalesce(as_int, o)
     return F.when(out != F.lit(""), out)
 
 

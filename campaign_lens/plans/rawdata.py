@@ -90,9 +90,7 @@ def seed_pending_configs_run(spark: SparkSession, root: str) -> DataFrame:
     ctx = RunContext(spark, root)
     stubs = catalogue.seed_pending_configs(ctx.tables.postbacks, ctx.tables.game_configs)
     table = new_work_dir(spark, "configs")
-    ctx.tables.game_configs.select("offer_id", "offer_name", "campaign_status", "game_type").write.mode(
-        "overwrite"
-    ).parquet(table)
+    ctx.tables.game_configs.write.mode("overwrite").parquet(table)
     catalogue.append_stubs(stubs, table)
     return stubs
 

@@ -2,8 +2,8 @@
 
 Jobs that write (syncs, summary refreshes, streams) put their output and
 checkpoints under ``spark.checkpoint.dir``, which on a cluster names a shared
-folder every executor can reach.  A folder of our own is set only when the
-session has none, as in local runs and tests.
+folder every executor can reach.  A folder of our own is set only when a local
+session has none, as in tests.
 """
 
 from __future__ import annotations
@@ -34,9 +34,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "campa
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local one only if unset."""
+    """The shared checkpoint folder of the session; a local session without one gets a fresh folder."""
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="campaign-lens-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
