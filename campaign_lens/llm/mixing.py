@@ -15,6 +15,8 @@ from campaign_lens.llm.common import staged
 from campaign_lens.llm.words import text_chunks, word_hashes
 
 MARGINS = ("source", "lang", "topic")
+#: Documents whose profiles one task holds when the clusters are fitted.
+DOCUMENTS_A_TASK = 100_000
 #: Values of one margin that are told apart; the rest, by size, share one class.
 MOST_VALUES = 64
 PROFILE = 64
@@ -41,12 +43,15 @@ def with_topics(docs: DataFrame, topics: int = 6, seed: int = 1) -> DataFrame:
     """doc_id, source, lang, words and topic; topics are clusters of the documents' word profiles.
 
     A profile counts all words of the whole text in 64 hashed classes, and the clusters are
-    fitted on all documents.
+    fitted on all documents.  The fit starts from a seeded draw that depends on where rows lie,
+    so profiles are first put in a fixed order: the same documents get the same topics however
+    they are stored.
     """
     source = docs.select(F.col("doc_id").cast("bigint"), *[F.col(c).cast("string") for c in ("source", "lang", "text")])
-    rows = staged(
-        source.mapInArrow(_profiles, "doc_id bigint, source string, lang string, words bigint, profile array<float>"), "mixing-profiles"
-    )
+    profiles = source.mapInArrow(_profiles, "doc_id bigint, source string, lang string, words bigint, profile array<float>")
+    tasks = max(1, -(-docs.count() // DOCUMENTS_A_TASK))
+    ordered = profiles.repartition(tasks, "doc_id", "words", "profile").sortWithinPartitions("doc_id", "words", "profile", "source", "lang")
+    rows = staged(ordered, "mixing-profiles")
     vectors = rows.withColumn("vector", array_to_vector("profile"))
     if len(rows.head(topics)) < topics:
         return rows.drop("profile").withColumn("topic", F.lit("0"))

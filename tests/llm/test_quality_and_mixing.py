@@ -54,3 +54,12 @@ def test_odd_documents_are_mixed(table):
     docs = table("odd", "documents").withColumn("topic", F.lit(1))
     assert mixing.mixture(mixing.with_topics(docs)).count() == docs.count()
     assert mixing.mixed_sources(docs.limit(0)).isEmpty()
+
+
+def test_mixture_does_not_depend_on_where_rows_lie(table):
+    docs = table("sf0.01", "documents")
+
+    def taken(rows):
+        return {tuple(r) for r in mixing.mixture(mixing.with_topics(rows)).select("doc_id", "topic", "kept").collect()}
+
+    assert taken(docs) == taken(docs.repartition(7, F.rand(3)))
