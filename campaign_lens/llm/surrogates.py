@@ -10,30 +10,51 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lens.llm.common import staged
+from campaign_lens.llm.given_names import GIVEN_NAMES
 
-#: Given names by script and gender; each is replaced by another of its own line.
-GIVEN_NAMES = (
-    "James Robert William Michael David Richard Thomas Wolfgang Klaus Jürgen Pierre Jacques François Carlos José Miguel",
-    "Elizabeth Patricia Jennifer Barbara Susan Margaret Ursula Sabine Monika Sophie Camille Amélie Carmen Lucía Pilar Isabel",
-    "Иван Дмитрий Сергей Алексей Николай Михаил",
-    "Ольга Наталья Светлана Татьяна Екатерина Анна",
-)
 TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|господин|госпожа"
 SYLLABLES = {
     "latin": "ba be bo da del do fa fer ga gor ha hol ka kel la lin ma mer na nor pa per ra ros sa sel ta tor va vel wa wil",
     "cyrillic": "ба бе бо да де до за зо ка ко ла ле ло ма ме мо на не но па пе по ра ро са се со та те то ва во",
 }
-_GIVEN = "|".join(n for line in GIVEN_NAMES for n in line.split())
-_CAPITAL = r"\p{Lu}\p{L}+"
+
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for any of ``words`` that tries a beginning they share only once."""
+    tree: dict = {}
+    for word in words:
+        node = tree
+        for letter in word:
+            node = node.setdefault(letter, {})
+        node[""] = {}
+
+    def pattern(node: dict) -> str:
+        ways = [re.escape(letter) + pattern(rest) for letter, rest in sorted(node.items()) if letter]
+        return f"(?:{'|'.join(ways)}){'?' if '' in node else ''}" if ways else ""
+
+    return pattern(tree)
+
+
+_GIVEN = _any_of(n for line in GIVEN_NAMES for n in line.split())
+#: Words that begin with a capital in headings and are no surnames.
+_NO_SURNAME = (
+    "The|And|Or|Of|In|On|At|By|To|For|From|With|But|As|Is|Was|Has|Had|He|She|It|They|We|You|This|That|Who|Der|Die|Das|Und|"
+    "Ist|Hat|Mit|Von|Für|Le|La|Les|Et|Est|Des|Du|El|Los|Las|Es|Que|И|В|На|Не|Он|Она|Это"
+)
+_SURNAME = rf"(?!(?:{_NO_SURNAME})(?!\p{{L}}))(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)*"
+#: What may stand between a given name and its surname: initials and a particle.
+_BETWEEN = r"(?: \p{Lu}\.){0,2}(?: (?:van der|van den|van|von|de la|de|del|da|di))? "
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _ALONE, _END = r"(?<![\p{L}\p{N}_.+-])", r"(?![\p{L}\p{N}_]|[.-]\d)"
 #: What counts as personal data: mail addresses, international and North American phone numbers, network
-#: addresses, payment cards, social security and bank account numbers, credentials, and parts of names.
+#: addresses, payment cards, social security and bank account numbers, and credentials.
 PATTERNS = (
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     rf"(?<![\p{{L}}\p{{N}}+])(?:\+\d{{1,3}}[ .-]?)?\(\d{{2,4}}\)[ .-]?\d{{3,4}}[ .-]?\d{{4}}{_END}",
@@ -45,15 +66,17 @@ PATTERNS = (
     rf"{_ALONE}[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?{_END}",
     rf"{_ALONE}AKIA[0-9A-Z]{{16}}{_END}",
     r"(?<=[ =:\"])(?=\p{Alpha}*\d)(?<=(?i:token|password|passwd|secret|api_key) ?[=:] ?\"?)\p{Alnum}{12,}+",
-    rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN})(?= {_CAPITAL})",
-    rf"(?<= )(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_GIVEN}|{TITLES})\.? ){_CAPITAL}",
 )
 #: None begins within a word, and one look for that spares all others.
-ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(f'(?:{p})' for p in PATTERNS)})"
-#: Cheap signs that a text may hold personal data: a digit, an at sign, the
-#: start of an access key, or a title or given name.
-_INITIALS = "".join(sorted({n[0] for n in f"{_GIVEN}|{TITLES}".split("|")}))
-NAME_SIGN = rf"(?=[{_INITIALS}])(?<!\p{{L}})(?:{_GIVEN}|{TITLES})"
+_STARTS = r"(?<![\p{L}\p{N}])"
+ANY = rf"{_STARTS}(?:{'|'.join(f'(?:{p})' for p in PATTERNS)})"
+#: Given names before a surname, and surnames behind a given name or a title.
+NAMES = (
+    rf"{_STARTS}(?=\p{{Lu}})(?:(?:{_GIVEN})(?={_BETWEEN}{_SURNAME})"
+    rf"|(?<= )(?<=(?<!\p{{L}})(?:{_GIVEN}|(?:{TITLES})\.?){_BETWEEN}){_SURNAME})"
+)
+#: Cheap signs that a text may hold personal data other than names.
+SIGNS = "[0-9@]|AKIA"
 MOST_ATTEMPTS = 60
 
 
@@ -79,8 +102,8 @@ def kind_of(value: Column) -> Column:
         .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "number")
         .when(value.rlike(r"^[+(]|^\d{3}[.-]\d{3}[.-]\d{4}$"), "phone")
         .when(value.rlike(r"^[\d -]+$") & F.length(digits).between(13, 19), F.when(_luhn_rest(digits) == 0, "card"))
-        .when(value.rlike(rf"^(?:{_GIVEN})$"), "given")
-        .when(value.rlike(r"^\p{Lu}\p{L}+$") & ~value.rlike(r"^\p{Lu}{12,}$"), "surname")
+        .when(value.isin([n for line in GIVEN_NAMES for n in line.split()]), "given")
+        .when(value.rlike(rf"^{_SURNAME}$") & ~value.rlike(r"^\p{Lu}{12,}$"), "surname")
         .otherwise("code")
     )
 
@@ -155,10 +178,11 @@ def _invented(key: str, kind: Column, core: Column, attempt: Column, stream: Col
 
 
 def _given_names(key: str) -> dict[str, str]:
-    """Each given name's replacement: the next in a keyed order of its line."""
-    out = {}
+    """Each given name's replacement: the next in a keyed order of its line; a name of several lines counts in the first."""
+    out: dict[str, str] = {}
     for line in GIVEN_NAMES:
-        order = sorted(line.split(), key=lambda n: hmac.new(key.encode(), n.encode(), hashlib.sha256).digest())
+        own = {n for n in line.split() if n not in out}
+        order = sorted(own, key=lambda n: hmac.new(key.encode(), n.encode(), hashlib.sha256).digest())
         out |= dict(zip(order, order[1:] + order[:1]))
     return out
 
@@ -169,9 +193,12 @@ def distinct_replacements(values: DataFrame, key: str) -> DataFrame:
     Values whose replacement is taken, or is itself a value of the corpus, try again until all
     differ.  Given names come from fixed lists that map one to one.
     """
-    names = F.create_map(*[F.lit(x) for pair in _given_names(key).items() for x in pair])
+    pairs = F.explode(F.split(F.lit(" ".join(f"{old}/{new}" for old, new in _given_names(key).items())), " "))
+    names = values.sparkSession.range(1).select(pairs.alias("pair")).select(
+        F.substring_index("pair", "/", 1).alias("core"), F.substring_index("pair", "/", -1).alias("replacement")
+    )
     waiting = values.where("kind <> 'given'").withColumn("attempt", F.lit(0))
-    settled = values.where("kind = 'given'").select("kind", "core", names[F.col("core")].alias("replacement"))
+    settled = values.where("kind = 'given'").join(F.broadcast(names), "core").select("kind", "core", "replacement")
     used = values.select("kind", F.col("core").alias("replacement"))
     for _ in range(MOST_ATTEMPTS):
         tried = waiting.withColumn("stream", _stream(key)).withColumn(
@@ -201,20 +228,31 @@ def _in_form_of(kind: Column, value: Column, replacement: Column) -> Column:
     return F.when(kind.isin("phone", "card"), laid_out).when(shouted, F.upper(replacement)).otherwise(replacement)
 
 
+def _by_names(apply: Callable[[Column], Column]) -> Column:
+    """``apply`` to the pattern of a text's personal data: ``ANY``, and the ``names`` that the text holds."""
+    own = F.concat(F.lit(rf"{ANY}|{_STARTS}(?:"), F.array_join("names", "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    return F.when(F.size("names") == 0, apply(F.lit(ANY))).otherwise(apply(own))
+
+
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; all columns and rows stay.
 
     Texts without personal data, null and empty texts pass unchanged.  Only texts that hold
     some are split and put together again, so a value at any place in a text of any length is
-    replaced once.  Repeated rows stay repeated and read alike.
+    replaced once.  Repeated rows stay repeated and read alike.  A name found once in a text is
+    replaced wherever it stands in that text, also alone.
     """
-    signs = F.col("text").rlike("[0-9@]|AKIA") | F.col("text").rlike(NAME_SIGN)
-    has = F.coalesce(signs & F.col("text").rlike(ANY), F.lit(False))
+    has = F.coalesce(F.col("text").rlike(SIGNS) & F.col("text").rlike(ANY) | F.col("text").rlike(NAMES), F.lit(False))
     columns = docs.columns
     found = staged(
-        docs.where(has).select(F.struct(*columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "surrogate-texts"
+        docs.where(has).select(
+            F.struct(*columns).alias("doc"),
+            F.monotonically_increasing_id().alias("row"),
+            F.array_distinct(F.regexp_extract_all("text", F.lit(NAMES), F.lit(0))).alias("names"),
+        ),
+        "surrogate-texts",
     )
-    values = found.select("row", F.posexplode(F.regexp_extract_all("doc.text", F.lit(ANY), 0)).alias("place", "value"))
+    values = found.select("row", F.posexplode(_by_names(lambda p: F.regexp_extract_all("doc.text", p, F.lit(0)))).alias("place", "value"))
     values = values.withColumn("kind", kind_of(F.col("value"))).withColumn("core", _core(F.col("kind"), F.col("value")))
     values = staged(values, "surrogate-values")
     known = distinct_replacements(staged(values.where("kind is not null").select("kind", "core").distinct(), "surrogate-distinct"), key)
@@ -224,7 +262,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("place", new.alias("new")))).alias("new"))
     )
-    between = F.split("doc.text", ANY, -1)
+    between = _by_names(lambda p: F.split("doc.text", p, -1))
     text = F.array_join(F.zip_with(between, F.col("new.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     rebuilt = found.join(changed, "row").select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in columns])
     return docs.where(~has).unionByName(rebuilt)
