@@ -53,30 +53,37 @@ _SURNAME = rf"(?!(?:{_NO_SURNAME})(?!\p{{L}}))(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}
 _BETWEEN = r"(?: \p{Lu}\.){0,2}(?: (?:van der|van den|van|von|de la|de|del|da|di))? "
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _ALONE, _END = r"(?<![\p{L}\p{N}_.+-])", r"(?![\p{L}\p{N}_]|[.-]\d)"
-#: What counts as personal data: mail addresses, international and North American phone numbers, network
-#: addresses, payment cards, social security and bank account numbers, and credentials.
+#: What stands before a credential: its keyword, perhaps quoted, and a sign of assignment.
+_KEYWORD = r"(?i:token|password|passwd|pwd|secret|(?:api|access|secret|private)[_-]?key)\\?[\"']?"
+_SECRET = r"[^\s\"'<>]{6,}+"
+#: Behind a colon a plain word is prose, as in "the secret: patience"; a credential mixes cases, digits or signs.
+_PROSE = r"(?:\p{Lu}?\p{Ll}++|\p{Lu}++)(?:[-'’]\p{L}++)*+(?![^\s.,;:!?)\]])"
+_ASSIGNED = r"(?<=[=:][\s\\\"']{0,5})"
+_MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+#: What counts as personal data: credentials, mail addresses, international and North American phone numbers,
+#: network addresses, payment cards, social security and bank account numbers, and access keys.
 PATTERNS = (
-    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    rf"{_ASSIGNED}(?<=[\"'])(?:(?<={_KEYWORD}\s{{0,3}}[=:]\s{{0,3}}\\?\")[^\"\n]{{6,}}+(?=\")|(?<={_KEYWORD}\s{{0,3}}[=:]\s{{0,3}}')[^'\n]{{6,}}+(?='))",
+    rf"{_ASSIGNED}(?:(?<={_KEYWORD}\s{{0,3}}=\s{{0,3}}[\"']?){_SECRET}|(?<={_KEYWORD}\s{{0,3}}:\s{{0,3}})(?!{_PROSE}|https?://){_SECRET})",
+    _MAIL,
     rf"(?<![\p{{L}}\p{{N}}+])(?:\+\d{{1,3}}[ .-]?)?\(\d{{2,4}}\)[ .-]?\d{{3,4}}[ .-]?\d{{4}}{_END}",
     rf"(?<![\p{{L}}\p{{N}}+])\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{2,4}}{_END}",
     rf"{_ALONE}\d{{3}}[.-]\d{{3}}[.-]\d{{4}}{_END}",
+    rf"{_ALONE}(?<!\d )[2-9]\d\d [2-9]\d\d \d{{4}}{_END}(?! \d)",
     rf"{_ALONE}(?:{_OCTET}\.){{3}}{_OCTET}{_END}",
     rf"{_ALONE}\d(?:[ -]?\d){{12,18}}{_END}",
     rf"{_ALONE}\d{{3}}-\d{{2}}-\d{{4}}{_END}",
     rf"{_ALONE}[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?{_END}",
     rf"{_ALONE}AKIA[0-9A-Z]{{16}}{_END}",
-    r"(?<=[ =:\"])(?=\p{Alpha}*\d)(?<=(?i:token|password|passwd|secret|api_key) ?[=:] ?\"?)\p{Alnum}{12,}+",
 )
 #: None begins within a word, and one look for that spares all others.
 _STARTS = r"(?<![\p{L}\p{N}])"
-ANY = rf"{_STARTS}(?:{'|'.join(f'(?:{p})' for p in PATTERNS)})"
-#: Given names before a surname, and surnames behind a given name or a title.
-NAMES = (
-    rf"{_STARTS}(?=\p{{Lu}})(?:(?:{_GIVEN})(?={_BETWEEN}{_SURNAME})"
-    rf"|(?<= )(?<=(?<!\p{{L}})(?:{_GIVEN}|(?:{TITLES})\.?){_BETWEEN}){_SURNAME})"
-)
+_FORMS = "|".join(f"(?:{p})" for p in PATTERNS[3:])
+ANY = rf"{_STARTS}(?:{'|'.join(f'(?:{p})' for p in PATTERNS[:3])}|(?=[+(0-9A-Z])(?:{_FORMS}))"
+#: A title or given names, and the surname behind them.
+PERSON = rf"(?=[\p{{Lu}}г]){_STARTS}(?:{_GIVEN}|(?:{TITLES})\.?)(?:{_BETWEEN}{_GIVEN})*{_BETWEEN}{_SURNAME}"
 #: Cheap signs that a text may hold personal data other than names.
-SIGNS = "[0-9@]|AKIA"
+SIGNS = rf"[0-9@]|AKIA|{_KEYWORD}\s{{0,3}}[=:]"
 MOST_ATTEMPTS = 60
 
 
@@ -94,17 +101,17 @@ def _luhn_rest(digits: Column) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    """The kind of a found value; null for a number that only looks like a card."""
+    """The kind of a found value; null for a number that only looks like a card, and for masked credentials like ``******``."""
     digits = _digits(value)
     return (
-        F.when(value.contains("@"), "mail")
+        F.when(value.rlike(rf"^{_MAIL}$"), "mail")
         .when(value.rlike(rf"^(?:{_OCTET}\.){{3}}{_OCTET}$"), "address")
         .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "number")
-        .when(value.rlike(r"^[+(]|^\d{3}[.-]\d{3}[.-]\d{4}$"), "phone")
+        .when(value.rlike(r"^[+(]|^\d{3}[ .-]\d{3}[ .-]\d{4}$") & value.rlike(r"^[\d+() .-]+$"), "phone")
         .when(value.rlike(r"^[\d -]+$") & F.length(digits).between(13, 19), F.when(_luhn_rest(digits) == 0, "card"))
         .when(value.isin([n for line in GIVEN_NAMES for n in line.split()]), "given")
         .when(value.rlike(rf"^{_SURNAME}$") & ~value.rlike(r"^\p{Lu}{12,}$"), "surname")
-        .otherwise("code")
+        .when(F.length(F.regexp_replace(value, r"[^\p{L}\p{N}]", "")) >= 6, "code")
     )
 
 
@@ -228,6 +235,12 @@ def _in_form_of(kind: Column, value: Column, replacement: Column) -> Column:
     return F.when(kind.isin("phone", "card"), laid_out).when(shouted, F.upper(replacement)).otherwise(replacement)
 
 
+def _names(text: str) -> Column:
+    """The distinct given names and surnames of the persons in a text."""
+    words = F.split(F.array_join(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), " "), " ")
+    return F.array_distinct(F.filter(words, lambda w: w.rlike(rf"^{_SURNAME}$") & ~w.isin(TITLES.split("|"))))
+
+
 def _by_names(apply: Callable[[Column], Column]) -> Column:
     """``apply`` to the pattern of a text's personal data: ``ANY``, and the ``names`` that the text holds."""
     own = F.concat(F.lit(rf"{ANY}|{_STARTS}(?:"), F.array_join("names", "|"), F.lit(r")(?![\p{L}\p{N}_])"))
@@ -242,13 +255,13 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     replaced once.  Repeated rows stay repeated and read alike.  A name found once in a text is
     replaced wherever it stands in that text, also alone.
     """
-    has = F.coalesce(F.col("text").rlike(SIGNS) & F.col("text").rlike(ANY) | F.col("text").rlike(NAMES), F.lit(False))
+    has = F.coalesce(F.col("text").rlike(SIGNS) & F.col("text").rlike(ANY) | F.col("text").rlike(PERSON), F.lit(False))
     columns = docs.columns
     found = staged(
         docs.where(has).select(
             F.struct(*columns).alias("doc"),
             F.monotonically_increasing_id().alias("row"),
-            F.array_distinct(F.regexp_extract_all("text", F.lit(NAMES), F.lit(0))).alias("names"),
+            _names("text").alias("names"),
         ),
         "surrogate-texts",
     )
