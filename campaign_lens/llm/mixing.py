@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lens.llm.common import staged
@@ -17,10 +17,10 @@ from campaign_lens.llm.words import text_chunks, word_hashes
 MARGINS = ("source", "lang", "topic")
 #: Documents whose profiles one task holds when the clusters are fitted.
 DOCUMENTS_A_TASK = 100_000
-#: Values of one margin that are told apart; the rest, by size, share one class.
-MOST_VALUES = 64
 PROFILE = 64
-OTHER, NONE = "(other)", "(none)"
+#: Cells that are sent whole to every task; more are joined by a shuffle.
+MOST_BROADCAST = 100_000
+NONE = "(none)"
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,22 +59,26 @@ def with_topics(docs: DataFrame, topics: int = 6, seed: int = 1) -> DataFrame:
     return model.transform(vectors).select("doc_id", "source", "lang", "words", F.col("topic").cast("string"))
 
 
-def raked(observed: np.ndarray, targets: list[np.ndarray], share: float, rounds: int = 1000, tolerance: float = 1e-9) -> np.ndarray:
+def raked(
+    observed: np.ndarray, targets: list[np.ndarray], share: float, places: list[np.ndarray] | None = None,
+    rounds: int = 1000, tolerance: float = 1e-9,
+) -> np.ndarray:
     """Iterative proportional fitting of the words to take from each cell.
 
     The cells are scaled along each axis in turn until the margins are the target shares of
     ``share`` of all words, and never above what a cell holds.  Where empty or small cells put
-    a target out of reach, the last round's result comes as near as they allow.
+    a target out of reach, the last round's result comes as near as they allow.  ``observed`` has
+    an axis per margin, or is a list of the cells that exist, whose ``places`` on each axis are given.
     """
+    places = np.indices(observed.shape) if places is None else places
     total = share * observed.sum()
     fitted = share * observed
     for _ in range(rounds):
         before = fitted
-        for axis, target in enumerate(targets):
-            margin = fitted.sum(axis=tuple(i for i in range(fitted.ndim) if i != axis))
+        for place, target in zip(places, targets):
+            margin = np.bincount(place.ravel(), fitted.ravel(), minlength=len(target))
             factor = np.divide(target * total, margin, out=np.ones_like(margin), where=margin > 0)
-            scaled = fitted * factor.reshape([-1 if i == axis else 1 for i in range(fitted.ndim)])
-            fitted = np.minimum(scaled, observed)
+            fitted = np.minimum(fitted * factor[place], observed)
         if np.abs(fitted - before).max(initial=0) <= tolerance * max(total, 1):
             break
     return fitted
@@ -89,31 +93,28 @@ def mixture(
     its own shares raised to ``1 - evenness``, which lifts small values over large ones.
     ``share`` of all words is taken.  A document's probability is the part of its cell that the
     fitted weights take, so no document is taken twice.  Whether it is taken follows from a hash
-    of its id, classes and length alone: repeated rows share their fate.  Null values are a
-    class of their own, and documents without words are always taken.
+    of its id, classes and length alone: repeated rows share their fate.  Every value of a margin is
+    a class of its own, null too, and documents without words are always taken.  Only the sums of
+    the classes that occur together are gathered to fit the weights.
     """
     targets = targets or {}
-    values: dict[str, list[str]] = {}
-    classes: dict[str, Column] = {}
+    classed = rows.withColumns({m: F.coalesce(F.col(m), F.lit(NONE)) for m in MARGINS})
+    cells = classed.groupBy(*MARGINS).agg(F.sum("words").alias("n")).where("n > 0").orderBy(*MARGINS).toArrow()
+    observed = cells["n"].to_numpy().astype(float)
+    places, aims = [], []
     for margin in MARGINS:
-        value = F.coalesce(F.col(margin), F.lit(NONE))
-        largest = rows.groupBy(value.alias("v")).agg(F.sum("words").alias("n")).orderBy(F.desc("n"), "v").limit(MOST_VALUES).collect()
-        values[margin] = [r.v for r in largest] + [OTHER]
-        classes[margin] = F.when(value.isin(values[margin]), value).otherwise(OTHER)
-    classed = rows.withColumns(classes)
-    observed = np.zeros([len(values[m]) for m in MARGINS])
-    for row in classed.groupBy(*MARGINS).agg(F.sum("words").alias("n")).collect():  # at most 65 x 65 x topics cells
-        observed[tuple(values[m].index(row[m]) for m in MARGINS)] = row.n
-    aims = []
-    for axis, margin in enumerate(MARGINS):
-        own = observed.sum(axis=tuple(i for i in range(3) if i != axis))
-        aim = np.array([targets[margin].get(v, 0.0) for v in values[margin]]) if margin in targets else own ** (1 - evenness) * (own > 0)
+        classes = cells[margin].combine_chunks().dictionary_encode()
+        place = classes.indices.to_numpy()
+        own = np.bincount(place, observed, minlength=len(classes.dictionary))
+        aim = np.array([targets[margin].get(v, 0.0) for v in classes.dictionary.to_pylist()]) if margin in targets else own ** (1 - evenness)
+        places.append(place)
         aims.append(aim / max(aim.sum(), 1e-300))
-    weights = np.divide(raked(observed, aims, share), observed, out=np.zeros_like(observed), where=observed > 0)
-    cells = [(*[values[m][i] for m, i in zip(MARGINS, cell)], float(weights[tuple(cell)])) for cell in np.argwhere(observed > 0)]
-    table = rows.sparkSession.createDataFrame(cells, ", ".join(f"{m} string" for m in MARGINS) + ", probability double")
+    weights = pa.array(raked(observed, aims, share, places) / observed)
+    table = rows.sparkSession.createDataFrame(
+        cells.drop_columns("n").append_column("probability", weights), ", ".join(f"{m} string" for m in MARGINS) + ", probability double"
+    )
     drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "words", *MARGINS, F.lit(seed)), 11) / float(1 << 53)
-    weighed = classed.join(F.broadcast(table), list(MARGINS), "left").fillna({"probability": 1.0})  # only documents without words have no cell
+    weighed = classed.join(F.broadcast(table) if len(observed) <= MOST_BROADCAST else table, list(MARGINS), "left").fillna({"probability": 1.0})  # only documents without words have no cell
     return weighed.select("doc_id", *MARGINS, "words", "probability", (drawn < F.col("probability")).alias("kept"))
 
 

@@ -50,6 +50,16 @@ def test_mixture_takes_the_target_shares(spark):
     assert total / rows.agg(F.sum("words")).first()[0] == pytest.approx(0.4, abs=0.02)
 
 
+def test_each_of_many_sources_reaches_its_own_target(spark):
+    rows = spark.range(60_000).selectExpr("id as doc_id", "concat('s', id % 200) as source", "'x' as lang", "'0' as topic", "10 + id % 200 as words")
+    found = mixing.mixture(rows, {"source": {"s0": 0.02, "s1": 0.01, "s199": 0.97}}, share=0.004)
+    odds = {r.source: (r.p, r.n) for r in found.groupBy("source").agg(F.max("probability").alias("p"), F.sum("words").alias("n")).collect()}
+    total = rows.agg(F.sum("words")).first()[0] * 0.004
+    assert len(odds) == 200
+    for source, target in {"s0": 0.02, "s1": 0.01, "s199": 0.97, "s5": 0}.items():
+        assert odds[source][0] * odds[source][1] == pytest.approx(target * total, abs=1e-6 * total)
+
+
 def test_odd_documents_are_mixed(table):
     docs = table("odd", "documents").withColumn("topic", F.lit(1))
     assert mixing.mixture(mixing.with_topics(docs)).count() == docs.count()
