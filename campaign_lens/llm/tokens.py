@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -21,15 +23,17 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 def encoder(ranks_file: str) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian unsigned 32-bit numbers.
 
-    ``ranks_file`` lists a byte-level BPE vocabulary, a base64 token and its rank a line.
-    Special tokens written out in a text are ordinary text.
+    ``ranks_file`` lists a byte-level BPE vocabulary, a base64 token and its rank a line.  The .json
+    file of the same name beside it holds the added tokens; written out in a text, they get their own ids.
     """
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    coding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: array("I", coding.encode_ordinary(text)).tobytes()
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as tokenizer:
+        added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+    coding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return lambda text: array("I", coding.encode(text, allowed_special="all")).tobytes()
 
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"

@@ -21,7 +21,6 @@ def test_pieces_fill_sequences_without_gaps(spark):
     found = pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string, piece string"), ranks_file(), CAPACITY, 2, keep_ids=True).collect()
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = []
     for doc_id, text, _ in rows:
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], dtype="<u4")
