@@ -38,17 +38,15 @@ def conform_postbacks_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_search_first_page(spark: SparkSession, root: str) -> DataFrame:
-    """First page of install-like rows of the last seven days, newest first."""
+    """First page of all current rows of configured offers, newest first."""
     ctx = RunContext(spark, root)
-    req = browse.RawSearch(ctx.week_slice(), search="install|^1$", page=1, per_page=100)
-    return browse.raw_search_page(ctx.tables.postbacks, ctx.tables.game_configs, req)
+    return browse.raw_search_page(ctx.tables.postbacks, ctx.tables.game_configs, browse.RawSearch())
 
 
 def raw_export_csv_run(spark: SparkSession, root: str) -> DataFrame:
-    """Export the last seven days of configured offers to one CSV file; returns the exported rows."""
+    """Export all stored days of configured offers to one CSV file; returns the exported rows."""
     ctx = RunContext(spark, root)
-    req = browse.RawSearch(ctx.week_slice())
-    export = browse.raw_export(ctx.tables.postbacks, ctx.tables.game_configs, req)
+    export = browse.raw_export(ctx.tables.postbacks, ctx.tables.game_configs, browse.RawSearch())
     browse.write_export_csv(export, new_work_dir(spark, "raw-export"))
     return export
 

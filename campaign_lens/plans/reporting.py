@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_lens.operators import health, periods, pricing, profiles, reports
+from campaign_lens.operators.slices import Slice
 from campaign_lens.operators.summary import build_daily_summary, write_daily_summary, read_daily_summary
 from campaign_lens.plans.context import RunContext
 from campaign_lens.session import new_work_dir
@@ -122,8 +123,6 @@ def publisher_roas_report(spark: SparkSession, root: str) -> DataFrame:
 
     from pyspark.sql import functions as F
 
-    from campaign_lens.operators.slices import Slice
-
     ctx = RunContext(spark, root)
     window = Slice(ctx.as_of - timedelta(days=30), ctx.as_of)
     top = (
@@ -254,7 +253,6 @@ def profile_concentration_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def breakdown_filter_report(spark: SparkSession, root: str) -> DataFrame:
-    """First page of active pairs with positive margin, highest revenue first."""
+    """First page of all pairs over all stored days, highest revenue first."""
     ctx = RunContext(spark, root)
-    query = profiles.BreakdownQuery(active=True, margin_min=0.0, page=1, per_page=25)
-    return profiles.breakdown_filter(ctx.enriched, ctx.week_slice(), query)
+    return profiles.breakdown_filter(ctx.enriched, Slice(to_date=ctx.as_of))

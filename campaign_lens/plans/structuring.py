@@ -80,12 +80,8 @@ def create_structure_versions_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def override_ledger_search_run(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger rows of the last 31 stored days matching 'reconciliation'."""
-    from datetime import timedelta
-
-    ctx = RunContext(spark, root)
-    query = overrides.LedgerQuery(from_date=ctx.as_of - timedelta(days=30), to_date=ctx.as_of, q="reconciliation")
-    return overrides.override_ledger_search(ctx.tables.manual_overrides, query)
+    """The whole override ledger, newest first."""
+    return overrides.override_ledger_search(RunContext(spark, root).tables.manual_overrides)
 
 
 def override_ledger_metrics_run(spark: SparkSession, root: str) -> DataFrame:
