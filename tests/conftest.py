@@ -1,39 +1,12 @@
-"""Shared fixtures: one local Spark session, DuckDB over the stored tables, and a
-comparison helper for a Spark result against reference SQL."""
+"""The Spark session that all tests share."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "postbacks",
-    "postback_pages",
-    "game_configs",
-    "publishers",
-    "manual_overrides",
-    "publisher_structures",
-    "structure_commands",
-    "sheet_uploads",
-    "sync_history",
-    "config_changes",
-)
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str) -> str:
-    return os.path.join(data_root(), f"sf{sf}")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -50,57 +23,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(ckpt)
     yield session
-
-
-def duck_over(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, Decimal):
-        return float(v)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
-
-
-def assert_same_rows(df, con, sql, columns=None):
-    """The Spark result equals the reference SQL result as a multiset of rows."""
-    rel = con.execute(sql)
-    duck_cols = [d[0] for d in rel.description]
-    if columns is not None:
-        assert df.columns == list(columns), (df.columns, columns)
-    assert df.columns == duck_cols, (df.columns, duck_cols)
-    got = rows_of_spark(df)
-    want = sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=_key)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diff, f"{len(diff)} rows differ; first: {diff[:3]}"

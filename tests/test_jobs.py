@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from campaign_lens.operators.summary import build_daily_summary
 from campaign_lens.plans import streams, syncjobs
 from campaign_lens.plans.context import RunContext
-from conftest import rows_of_spark, sf_dir
+from table_comparison import rows_of_spark, sf_dir
 
 
 def test_stream_ingest_equals_rebuild(spark):

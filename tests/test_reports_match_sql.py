@@ -8,7 +8,7 @@ import pytest
 
 from campaign_lens.operators import browse, health, overrides, pricing, reports, summary
 from campaign_lens.plans import rawdata, reporting, structuring
-from conftest import assert_same_rows, data_root, duck_over
+from table_comparison import assert_same_rows, data_root, duck_over
 
 FOLDERS = ("sf0.01", "odd")
 
