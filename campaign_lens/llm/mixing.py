@@ -76,7 +76,7 @@ def raked(
     for _ in range(rounds):
         before = fitted
         for place, target in zip(places, targets):
-            margin = np.bincount(place.ravel(), fitted.ravel(), minlength=len(target))
+            margin = np.bincount(place.ravel(), fitted.ravel(), minlength=len(target)).astype(float)  # whole numbers if there is no cell
             factor = np.divide(target * total, margin, out=np.ones_like(margin), where=margin > 0)
             fitted = np.minimum(fitted * factor[place], observed)
         if np.abs(fitted - before).max(initial=0) <= tolerance * max(total, 1):
