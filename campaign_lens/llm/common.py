@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from campaign_lens.session import new_work_dir
@@ -50,3 +51,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows: i
         held = table.num_rows - int(starts[-1])
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = 4 << 20, rows: int = 4_000) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``rows`` rows and ``size`` bytes in the column ``text``; a longer text is a slice of its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        first = 0
+        while first < batch.num_rows:
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, min(first + rows, int(np.searchsorted(ends, before + size, side="right"))))
+            yield batch.slice(first, last - first)
+            first = last

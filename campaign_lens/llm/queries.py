@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_lens.llm import captures, hamming, mixing, near_duplicates, ordering, packing, quality, shards, surrogates, vectors
+from campaign_lens.llm import bpe, captures, hamming, importance, mixing, near_duplicates, ordering, packing, quality, search, shards, surrogates, vectors
 from campaign_lens.session import new_work_dir
 
 #: The session setting that holds the secret key of the surrogates.
@@ -23,6 +23,11 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def word_vocabulary_file() -> str:
+    """The vocabulary with word ends: word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get(KEY_SETTING, "campaign_lens")
 
@@ -80,3 +85,26 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), words=3, percent=85)
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those drawn by it."""
+    scored = importance.importance_scores(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return importance.drawn_documents(scored).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The number and digest of every document's ids, and the digest of the text they decode to."""
+    path = word_vocabulary_file()
+    coded = bpe.decoded_texts(bpe.encoded_texts(_table(spark, root, "documents"), path), path)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark text best."""
+    return search.ranked_search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
