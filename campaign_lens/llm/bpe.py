@@ -24,14 +24,14 @@ from campaign_lens.llm.common import text_slices
 
 #: Added to the last character of a word, so that tokens that end words match nowhere else.
 WORD_END = 0x10000
-#: Encoded runs that a task keeps for repeated use, and the longest of them.
-KNOWN_RUNS, LONGEST_KNOWN = 400_000, 64
+#: Encoded runs, words and compared pairs that a task keeps for repeated use, and the longest run.
+KNOWN_RUNS, KNOWN_WORDS, KNOWN_PAIRS, LONGEST_KNOWN = 200_000, 100_000, 200_000, 64
 #: Token ids that are decoded at once.
 IDS_AT_ONCE = 1 << 20
 
 
-class Vocabulary:
-    """A vocabulary file as an encoder of texts and a decoder of ids."""
+class Encoder:
+    """A vocabulary file as a function from texts to ids."""
 
     def __init__(self, path: str):
         import ahocorasick
@@ -63,8 +63,8 @@ class Vocabulary:
             self.made[token], self.halves[token] = rank, pair
             self.symbols[token] = self.symbols[pair[0]] + self.symbols[pair[1]]
         self.length = {i: len(symbols) for i, symbols in self.symbols.items()}
-        self.compatible = lru_cache(maxsize=1 << 20)(self.stay_apart)
-        self.known_word_ids = lru_cache(maxsize=KNOWN_RUNS)(self.word_ids)
+        self.compatible = lru_cache(maxsize=KNOWN_PAIRS)(self.stay_apart)
+        self.known_word_ids = lru_cache(maxsize=KNOWN_WORDS)(self.word_ids)
 
         self.matches = ahocorasick.Automaton()
         whole = set()  # tokens that the merges make of their own characters; the others occur in no text
@@ -76,11 +76,6 @@ class Vocabulary:
         self.matches.make_automaton()
         self.known: dict[str, bytes] = {}
 
-        texts = {i: token for token, i in (ids | self.added).items()}
-        spaced = [(texts.get(i, "") + " ").encode() for i in range(max(texts) + 1)]
-        self.token_bytes = np.frombuffer(b"".join(spaced), dtype=np.uint8)
-        self.token_starts = np.concatenate([[0], np.cumsum([len(token) for token in spaced])])
-
     def stay_apart(self, left: int, right: int, limit: int | None = None) -> bool:
         """Whether no merge ranked before ``limit`` joins two neighbouring tokens while they are built.
 
@@ -149,6 +144,19 @@ class Vocabulary:
             parts.append(ids)
         return b"".join(parts)
 
+
+class Decoder:
+    """A vocabulary file as a table of all tokens' texts, one behind the other, and where each begins."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        texts = {i: token for token, i in stored["model"]["vocab"].items()}
+        texts |= {token["id"]: token["content"] for token in stored["added_tokens"]}
+        spaced = [(texts.get(i, "") + " ").encode() for i in range(max(texts) + 1)]
+        self.token_bytes = np.frombuffer(b"".join(spaced), dtype=np.uint8)
+        self.token_starts = np.concatenate([[0], np.cumsum([len(token) for token in spaced])])
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens of ``ids`` joined by single spaces, as UTF-8; ids that the vocabulary lacks are left out."""
         ids = ids[(ids >= 0) & (ids < len(self.token_starts) - 1)]
@@ -164,15 +172,21 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path)
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return Encoder(path)
+
+
+@lru_cache(maxsize=1)
+def decoder(path: str) -> Decoder:
+    return Decoder(path)
 
 
 def encoded_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """doc_id and ``ids`` (array of int) of every whole text; null and empty texts have no ids, repeated rows stay."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coding = vocabulary(vocabulary_file)
+        coding = encoder(vocabulary_file)
         for batch in text_slices(batches):
             coded = [coding.encode(text or "") for text in batch["text"].to_pylist()]
             ends = np.cumsum([0, *map(len, coded)]) // 4
@@ -188,7 +202,7 @@ def decoded_texts(rows: DataFrame, vocabulary_file: str) -> DataFrame:
     """``rows`` (doc_id, ids) with the column ``text`` that their ids stand for; null ids give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coding = vocabulary(vocabulary_file)
+        coding = decoder(vocabulary_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
