@@ -12,11 +12,12 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,22 @@ from campaign_lens.llm.common import text_slices
 #: Added to the last character of a word, so that tokens that end words match nowhere else.
 WORD_END = 0x10000
 #: Encoded runs, words and compared pairs that a task keeps for repeated use, and the longest run.
-KNOWN_RUNS, KNOWN_WORDS, KNOWN_PAIRS, LONGEST_KNOWN = 200_000, 100_000, 200_000, 64
+KNOWN_RUNS, KNOWN_WORDS, KNOWN_PAIRS, LONGEST_KNOWN = 400_000, 200_000, 200_000, 64
+
+
+class Known(dict):
+    """Values of a function by argument; long arguments are not kept, and all are forgotten when there are too many."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        self.function = function
+
+    def __missing__(self, argument: str) -> bytes:
+        value = self.function(argument)
+        if len(self) >= KNOWN_RUNS:
+            self.clear()
+        if len(argument) <= LONGEST_KNOWN:
+            self[argument] = value
+        return value
 #: Token ids that are decoded at once.
 IDS_AT_ONCE = 1 << 20
 
@@ -44,6 +60,9 @@ class Encoder:
         tokenizer = Tokenizer.from_file(path)
         self.normalised = tokenizer.normalizer.normalize_str
         self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str
+        steps = [stored["normalizer"], *stored["normalizer"].get("normalizers", [])]
+        self.lowers = any(step["type"] == "Lowercase" for step in steps)
+        self.ascii_words = regex.compile(stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.added = {token["content"]: token["id"] for token in stored["added_tokens"]}
         self.added_pattern = re.compile("|".join(f"({re.escape(token)})" for token in self.added) or "(?!)")
 
@@ -74,7 +93,7 @@ class Encoder:
                 whole.add(token)
                 self.matches.add_word(symbols, token)
         self.matches.make_automaton()
-        self.known: dict[str, bytes] = {}
+        self.known_run_ids = Known(self.run_ids)
 
     def stay_apart(self, left: int, right: int, limit: int | None = None) -> bool:
         """Whether no merge ranked before ``limit`` joins two neighbouring tokens while they are built.
@@ -93,6 +112,12 @@ class Encoder:
                 return True
         return False
 
+    def words(self, part: str) -> list[str]:
+        """The normalised words of a part of a text, in the characters that stand for their bytes."""
+        if part.isascii() and part.isprintable() and " " not in part:  # normal already, and its bytes stand for themselves
+            return self.ascii_words.findall(part.lower() if self.lowers else part)
+        return [word for word, _ in self.pieces(self.normalised(part))]
+
     def word_ids(self, word: str) -> list[int]:
         """The tokens that the merges make of a word."""
         if self.ends_words:
@@ -123,7 +148,7 @@ class Encoder:
         at = 0
         for added in [*self.added_pattern.finditer(run), None]:
             part = run[at : added.start() if added else len(run)]
-            for word, _ in self.pieces(self.normalised(part)) if part else ():
+            for word in self.words(part):
                 found += self.known_word_ids(word) if len(word) <= LONGEST_KNOWN else self.word_ids(word)
             if added:
                 found.append(self.added[added.group()])
@@ -132,17 +157,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit numbers.  No token reaches over a space, so runs between spaces are encoded once."""
-        known, parts = self.known, []
-        for run in text.replace("\n", " ").split(" "):
-            ids = known.get(run)
-            if ids is None:
-                ids = self.run_ids(run)
-                if len(known) >= KNOWN_RUNS:
-                    known.clear()
-                if len(run) <= LONGEST_KNOWN:
-                    known[run] = ids
-            parts.append(ids)
-        return b"".join(parts)
+        return b"".join(map(self.known_run_ids.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 class Decoder:
