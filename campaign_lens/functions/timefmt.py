@@ -74,3 +74,10 @@ def ist_day(time_col: Column | str) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since the epoch of a TIMESTAMP, as DOUBLE (microsecond precision)."""
     return F.unix_micros(ts).cast("double") / F.lit(1_000_000.0)
+
+
+def utc_text(ts: Column | str) -> Column:
+    """``yyyy-MM-ddTHH:mm:ssZ`` in UTC of a TIMESTAMP, fractions cut, whatever the session's time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(c).cast("decimal(18,6)"))
+    return F.date_format(F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch, "yyyy-MM-dd'T'HH:mm:ss'Z'")

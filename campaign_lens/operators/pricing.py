@@ -68,10 +68,12 @@ def eligible_offers(game_configs: DataFrame) -> DataFrame:
 def chosen_configs(game_configs: DataFrame) -> DataFrame:
     """Per trimmed name, the configured config that reports use.
 
-    Among several configs with one name: latest ``updated_at``, then largest id.
+    Among several configs with one name: latest ``updated_at``, then the later edit (largest
+    ``change_id``, where the table has one), then largest id.
     Output: ``name_key, offer_id, config_id, payable_goals, expected_funnel``.
     """
-    w = Window.partitionBy("name_key").orderBy(F.col("updated_at").desc_nulls_last(), F.col("id").desc())
+    latest = [F.col(c).desc_nulls_last() for c in ("updated_at", "change_id", "id") if c in game_configs.columns]
+    w = Window.partitionBy("name_key").orderBy(*latest)
     return (
         game_configs.where(is_configured(F.col("campaign_status")))
         .withColumn("name_key", F.trim("offer_name"))

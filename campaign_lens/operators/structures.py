@@ -3,10 +3,13 @@ stats, version diffs, new versions from sheets, and the lifecycle replay."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaign_lens.functions.timefmt import utc_text
 from campaign_lens.operators.pricing import dimension_join
 
 PAIR = ("publisher_id", "offer_id")
@@ -119,69 +122,101 @@ def create_structure_versions(structures: DataFrame, steps: DataFrame, uploads:
     )
 
 
-LIFECYCLE_SCHEMA = (
-    "kind string, id string, publisher_id string, offer_id string, version int, status string, "
-    "live_changes int, command_id bigint, command string, reason string"
+REPLAY_SCHEMA = (
+    "id string, status string, live_changes int, live_at timestamp, paused_at timestamp, "
+    "command_id bigint, command string, reason string"
 )
 
 
-def structure_lifecycle(structures: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(final, rejected)``: replay the command log per pair.
+def _replayed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Apply commands to the structures of their pair; rows come sorted by pair, structures first, then commands in order.
 
-    The replay is an ordered state machine over all versions of a pair, so it
-    runs per pair in ``applyInPandas``; pairs are independent and spread over
-    the cluster.  Commands for unknown structures are rejected up front.  The
-    fold is a closure so it ships to the Python workers by value.
+    Only the structures of the current pair are held: each as its status, the times it went
+    live and was paused, and how often it went live.  Rejected commands follow as they come.
     """
-    def replay_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Fold one pair's ordered commands over its structures' statuses."""
-        structs = pdf[pdf["kind"] == "s"]
-        status = dict(zip(structs["id"], structs["status"]))
-        version = dict(zip(structs["id"], structs["version"]))
-        lives = {sid: 0 for sid in status}
-        rejected = []
-        cmds = pdf[pdf["kind"] == "c"].sort_values(["issued_at", "command_id"])
-        for row in cmds.itertuples(index=False):
-            sid, cmd = row.id, row.command
-            if status.get(sid) in (None, "deleted"):
-                rejected.append((row.command_id, sid, cmd, "not_found"))
-            elif cmd == "make_live":
-                if status[sid] != "live":
-                    for other, st in status.items():
-                        if st == "live":
-                            status[other] = "paused"
-                    status[sid] = "live"
-                    lives[sid] += 1
-            elif cmd == "pause":
-                status[sid] = "paused"
-            elif cmd == "delete":
-                if status[sid] == "live":
-                    rejected.append((row.command_id, sid, cmd, "live"))
+    columns = [field.split()[0] for field in REPLAY_SCHEMA.split(", ")]
+    pair, held = None, {}
+
+    def states() -> list[tuple]:
+        return [(i, s["status"], s["lives"], s["live_at"], s["paused_at"], None, None, None) for i, s in held.items()]
+
+    for batch in batches:
+        out = []
+        for row in batch.itertuples(index=False):
+            if (row.publisher_id, row.offer_id) != pair:
+                out += states()
+                pair, held = (row.publisher_id, row.offer_id), {}
+            if not row.is_command:
+                held[row.id] = {"status": row.status, "lives": 0, "live_at": None, "paused_at": None}
+                continue
+            target, reason = held[row.id], None
+            if target["status"] == "deleted":
+                reason = "not_found"
+            elif row.command == "make_live":
+                if target["status"] != "live":
+                    for other in held.values():
+                        if other["status"] == "live":
+                            other.update(status="paused", paused_at=row.issued_at)
+                    target.update(status="live", live_at=row.issued_at, lives=target["lives"] + 1)
+            elif row.command == "pause":
+                if target["status"] != "paused":
+                    target.update(status="paused", paused_at=row.issued_at)
+            elif row.command == "delete":
+                if target["status"] == "live":
+                    reason = "live"
                 else:
-                    status[sid] = "deleted"
+                    target["status"] = "deleted"
             else:
-                rejected.append((row.command_id, sid, cmd, "unknown_command"))
-        pub, off = pdf["publisher_id"].iloc[0], pdf["offer_id"].iloc[0]
-        out = [("s", sid, pub, off, version[sid], st, lives[sid], None, None, None) for sid, st in status.items()]
-        out += [("r", sid, pub, off, None, None, None, cid, cmd, reason) for cid, sid, cmd, reason in rejected]
-        return pd.DataFrame(out, columns=[c.split()[0] for c in LIFECYCLE_SCHEMA.split(", ")])
-
-    cmds = commands.dropDuplicates(["command_id"]).withColumn("command", F.lower(F.trim("command")))
-    known = structures.select(F.col("id").alias("structure_id"), *PAIR)
-    unknown = cmds.join(known, on="structure_id", how="left_anti").select(
-        F.col("command_id"), F.col("structure_id").alias("id"), "command", F.lit("not_found").alias("reason")
-    )
-    routed = cmds.join(known, on="structure_id").select(
-        F.lit("c").alias("kind"), F.col("structure_id").alias("id"), *PAIR,
-        F.lit(None).cast("int").alias("version"), F.lit(None).cast("string").alias("status"),
-        "command_id", "command", "issued_at",
-    )
-    base = structures.select(
-        F.lit("s").alias("kind"), "id", *PAIR, "version", "status",
-        F.lit(None).cast("bigint").alias("command_id"), F.lit(None).cast("string").alias("command"),
-        F.lit(None).cast("timestamp").alias("issued_at"),
-    )
-    replayed = base.unionByName(routed).groupBy(*PAIR).applyInPandas(replay_pair, LIFECYCLE_SCHEMA)
-    final = replayed.where(F.col("kind") == "s").select(*[c for c in ("id", *PAIR, "version", "status", "live_changes")])
-    rejected = replayed.where(F.col("kind") == "r").select("command_id", "id", "command", "reason").unionByName(unknown)
-    return final, rejected
+                reason = "unknown_command"
+            if reason:
+                out.append((row.id, None, None, None, None, row.command_id, row.command, reason))
+        yield pd.DataFrame(out, columns=columns)
+    yield pd.DataFrame(states(), columns=columns)
+
+
+def replay_commands(structures: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(states, rejected)`` after replaying the command log.
+
+    ``states`` has one row per structure: final ``status`` (or 'deleted'), ``live_changes`` and
+    the last ``live_at`` and ``paused_at`` that a command set.  What a command does depends on all
+    before it in its pair, so the log is sorted by pair and time and read as a stream; a pair with
+    a long log takes time in one task, but no memory.  Commands for unknown structures are
+    rejected before.
+    """
+    log = commands.dropDuplicates(["command_id"]).withColumn("command", F.lower(F.trim("command")))
+    known = structures.select("id", *PAIR)
+    log = log.withColumnRenamed("structure_id", "id")
+    unknown = log.join(known, on="id", how="left_anti").select("command_id", "id", "command", F.lit("not_found").alias("reason"))
+    routed = log.join(known, on="id").select(*PAIR, "id", F.lit(True).alias("is_command"), "issued_at", "command_id", "command")
+    rows = structures.select(*PAIR, "id", F.lit(False).alias("is_command"), "status").unionByName(routed, allowMissingColumns=True)
+    ordered = rows.repartition(*PAIR).sortWithinPartitions(*PAIR, "is_command", "issued_at", "command_id")
+    replayed = ordered.mapInPandas(_replayed, REPLAY_SCHEMA)
+    states = replayed.where("reason is null").select("id", "status", "live_changes", "live_at", "paused_at")
+    rejected = replayed.where("reason is not null").select("command_id", "id", "command", "reason")
+    return states, rejected.unionByName(unknown)
+
+
+def structure_lifecycle(structures: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(final, rejected)``: each structure's status after the command log, and the commands that were refused."""
+    states, rejected = replay_commands(structures, commands)
+    final = structures.select("id", *PAIR, "version").join(states, on="id")
+    return final.select("id", *PAIR, "version", "status", "live_changes"), rejected
+
+
+def apply_structure_commands(structures: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(table, rejected)``: the structure table after the command log, every column kept, and the refused commands.
+
+    Deleted structures are gone.  ``live_at`` and ``paused_at`` show when the last command that
+    made a structure live or paused it was issued; commands that change nothing leave them alone.
+    """
+    states, rejected = replay_commands(structures, commands)
+    changed = states.select(
+        "id", F.col("status").alias("_status"), utc_text("live_at").alias("_live_at"), utc_text("paused_at").alias("_paused_at")
+    )
+    table = structures.join(changed, on="id").where(F.col("_status") != "deleted")
+    table = table.withColumns({
+        "status": F.col("_status"),
+        "live_at": F.coalesce("_live_at", "live_at"),
+        "paused_at": F.coalesce("_paused_at", "paused_at"),
+    })
+    return table.select(*structures.columns), rejected

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_lens.operators import funnel
+from campaign_lens.operators.kpi import kpi_target_check
 from campaign_lens.plans.context import RunContext
 
 FUNNEL_COLUMNS = ["step", "goal", "count", "funnel_pct", "expected_pct", "deviation_pct", "expected_time", "payout", "total_cost"]
@@ -48,3 +49,9 @@ def funnel_by_publisher_offer_run(spark: SparkSession, root: str) -> DataFrame:
     ctx = RunContext(spark, root)
     rows = funnel.cohort_funnel(ctx.tables.postbacks, ctx.tables.game_configs, _request(ctx, funnel.PAIR_SCOPE))
     return rows.select("partner", "offerName", *[c for c in FUNNEL_COLUMNS if c != "expected_time"])
+
+
+def kpi_target_check_run(spark: SparkSession, root: str) -> DataFrame:
+    """All stored targets against the install cohorts of all stored days."""
+    t = RunContext(spark, root).tables
+    return kpi_target_check(t.postbacks, t.game_configs)

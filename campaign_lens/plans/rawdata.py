@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lens.operators import browse, catalogue
+from campaign_lens.operators.config_edits import edited_tables
+from campaign_lens.operators.restatement import config_change_impact
 from campaign_lens.operators.slices import Slice
 from campaign_lens.operators.summary import build_daily_summary
 from campaign_lens.plans.context import RunContext
@@ -109,10 +111,22 @@ def config_change_rejects_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_config_changes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the batch of edits; write both new tables and the rejected edits; return the catalogue with what changed."""
     t = RunContext(spark, root).tables
+    work = new_work_dir(spark, "config-changes")
+    for name, table in zip(("game_configs", "publishers", "rejected"), edited_tables(t.game_configs, t.publishers, t.config_changes)):
+        table.write.parquet(f"{work}/{name}")
     return catalogue.apply_config_changes(t.game_configs, t.publishers, t.config_changes)
 
 
+def config_change_impact_run(spark: SparkSession, root: str) -> DataFrame:
+    """What the batch of edits does to the revenue and cost of every offer over all stored days."""
+    ctx = RunContext(spark, root)
+    t = ctx.tables
+    configs, _, _ = edited_tables(t.game_configs, t.publishers, t.config_changes)
+    return config_change_impact(ctx.summary, t.game_configs, configs, t.manual_overrides)
+
+
 def load_configs_if_absent_run(spark: SparkSession, root: str) -> DataFrame:
     """Load create payloads into the catalogue without reset, write it, return the counts."""
     t = RunContext(spark, root).tables

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaign_lens.operators import overrides, sheets, structures
+from campaign_lens.operators import exports, override_edits, overrides, sheets, structures
+from campaign_lens.operators.payout_audit import structure_payout_audit
 from campaign_lens.plans.context import RunContext
 from campaign_lens.session import new_work_dir
 
@@ -30,6 +31,46 @@ def structure_lifecycle_run(spark: SparkSession, root: str) -> DataFrame:
     return final
 
 
+def apply_structure_commands_run(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the command log; write the new structure table and the rejected commands; return the table."""
+    t = RunContext(spark, root).tables
+    table, rejected = structures.apply_structure_commands(t.publisher_structures, t.structure_commands)
+    work = new_work_dir(spark, "structure-commands")
+    table.write.parquet(f"{work}/structures")
+    rejected.write.parquet(f"{work}/rejected")
+    return spark.read.schema(table.schema).parquet(f"{work}/structures")
+
+
+def apply_override_edits_run(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the edit log over the override ledger; write the new ledger and the rejected edits."""
+    t = RunContext(spark, root).tables
+    ledger, rejected = override_edits.apply_override_edits(t.manual_overrides, t.override_edits)
+    work = new_work_dir(spark, "override-edits")
+    ledger.write.parquet(f"{work}/ledger")
+    rejected.write.parquet(f"{work}/rejected")
+    return spark.read.schema(ledger.schema).parquet(f"{work}/ledger").select(*override_edits.RESULT_COLUMNS)
+
+
+def structure_payout_audit_run(spark: SparkSession, root: str) -> DataFrame:
+    t = RunContext(spark, root).tables
+    return structure_payout_audit(t.postbacks, t.publisher_structures)
+
+
+def export_reward_sheets_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every structure's reward sheet, also written as one CSV file each."""
+    sheets_of = exports.reward_sheets(RunContext(spark, root).tables.publisher_structures)
+    exports.write_reward_sheets(sheets_of, f"{new_work_dir(spark, 'reward-sheets')}/csv")
+    return sheets_of
+
+
+def export_override_ledger_run(spark: SparkSession, root: str) -> DataFrame:
+    """The override ledger as the numbered records of one CSV file, which is written too."""
+    work = new_work_dir(spark, "ledger-export")
+    records = exports.ledger_records(RunContext(spark, root).tables.manual_overrides, f"{work}/sorted")
+    exports.write_ledger_csv(records, f"{work}/csv")
+    return records
+
+
 def import_reward_sheets_run(spark: SparkSession, root: str) -> DataFrame:
     """Parse reward sheets; write the rejected files with their row errors; return the steps."""
     t = RunContext(spark, root).tables

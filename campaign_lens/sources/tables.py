@@ -59,6 +59,14 @@ SCHEMAS: dict[str, str] = {
     "structure_commands": (
         "command_id BIGINT, structure_id STRING, command STRING, issued_at TIMESTAMP, issued_by STRING"
     ),
+    "structure_clones": (
+        "clone_id BIGINT, source_id STRING, target_publisher_id STRING, target_offer_id STRING, "
+        "target_offer_name STRING, requested_at TIMESTAMP, requested_by STRING"
+    ),
+    "override_edits": (
+        "edit_id BIGINT, op STRING, override_id STRING, date STRING, publisher_id STRING, offer_id STRING, "
+        "revenue_override STRING, cost_override STRING, reason STRING, notes STRING, edited_at TIMESTAMP, edited_by STRING"
+    ),
     "sheet_uploads": (
         "upload_id BIGINT, kind STRING, publisher_id STRING, offer_id STRING, file_name STRING, "
         "uploaded_at TIMESTAMP, uploaded_by STRING, content STRING"
