@@ -23,6 +23,7 @@ from campaign_lens.functions.money import round_half_up
 from campaign_lens.functions.timefmt import parse_utc
 from campaign_lens.operators.pricing import chosen_configs, dimension_join, eligible_offer_ids
 from campaign_lens.operators.summary import UNKNOWN
+from campaign_lens.session import staged
 
 OFFER_SCOPE = ("offerName",)
 PAIR_SCOPE = ("partner", "offerName")
@@ -130,9 +131,12 @@ def _expected_time(value: Column, unit: Column) -> Column:
 
 
 def cohort_funnel(postbacks: DataFrame, game_configs: DataFrame, req: FunnelRequest, with_timings: bool = False):
-    """Funnel rows per scope and step; with ``with_timings`` also the step timings."""
+    """Funnel rows per scope and step; with ``with_timings`` also the step timings.
+
+    The events are reduced once, when this is called, and staged for all that follows.
+    """
     scope = req.scope
-    reduced = reduced_events(postbacks, game_configs, req)
+    reduced = staged(reduced_events(postbacks, game_configs, req), "funnel-events")
     steps = configured_steps(game_configs)
     bases = base_goals(reduced, steps, scope)
     cohort = _cohort(reduced, bases, scope)
@@ -190,11 +194,7 @@ def cohort_funnel(postbacks: DataFrame, game_configs: DataFrame, req: FunnelRequ
     delays = members.where(F.col("first_us").isNotNull() & F.col("base_us").isNotNull()).select(
         *scope, "goal", F.floor((F.col("first_us") - F.col("base_us")).cast("double") / F.lit(1e6)).cast("bigint").alias("d")
     ).where(F.col("d") >= 0)
-    medians = delays.groupBy(*scope, "goal").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY d DESC)").cast("bigint").alias("median_seconds"),
-        F.count(F.lit(1)).alias("users"),
-    )
-    timed = out.join(medians, on=[*scope, "goal"], how="left")
+    timed = out.join(upper_medians(delays, [*scope, "goal"], "d").withColumnRenamed("median", "median_seconds"), on=[*scope, "goal"], how="left")
     is_base = F.col("step") == 1
     timed = timed.select(
         *scope,
@@ -207,6 +207,19 @@ def cohort_funnel(postbacks: DataFrame, game_configs: DataFrame, req: FunnelRequ
     return out, timed
 
 
+def upper_medians(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``keys``, ``median`` and ``users`` (rows): the value at half the rows, counted from 0, rounded down.
+
+    Equal values are counted before the shuffle and the counts are added up in order, so no list
+    of a group's values is held anywhere.
+    """
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("users"))
+    up_to = F.sum("_n").over(Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reached = counts.withColumn("_up_to", up_to).join(totals, on=keys).where(F.col("_up_to") > F.floor(F.col("users") / 2))
+    return reached.groupBy(*keys).agg(F.min(value).alias("median"), F.first("users").alias("users"))
+
+
 def duration_text(seconds: Column) -> Column:
     """45s, 2m 5s, 3h 4m, 2d 1h."""
     s = seconds.cast("bigint")

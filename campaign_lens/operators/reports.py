@@ -120,6 +120,12 @@ def entity_daily_trend(enriched: DataFrame, slc: Slice) -> DataFrame:
     return agg.select("entity_type", "name", "date", *pnl_columns(), "conversions", "installs")
 
 
+def pair_daily_trend(enriched: DataFrame, slc: Slice) -> DataFrame:
+    """Daily P&L and installs of every publisher and offer pair; days without rows are absent."""
+    agg = slc.apply(enriched).groupBy("partner", "offerName", "date").agg(*pnl_aggs(), installs_sum().alias("installs"))
+    return agg.select("partner", "offerName", "date", *pnl_columns(), "installs")
+
+
 def publishers_summary(enriched: DataFrame, slc: Slice) -> DataFrame:
     rows = slc.apply(enriched)
     agg = rows.groupBy("partner").agg(
@@ -378,24 +384,29 @@ def publisher_offer_detail(enriched: DataFrame, slc: Slice) -> DataFrame:
     )
 
 
-def publisher_roas(
-    enriched: DataFrame, offer: str, as_of: date, from_date: date | None = None, to_date: date | None = None
-) -> DataFrame:
-    """Per publisher of one offer: margin and return on spend over a window (default 30 days)."""
-    from_date = from_date or as_of - timedelta(days=30)
-    to_date = to_date or as_of
-    rows = Slice(from_date, to_date, offers=(offer,)).apply(enriched)
-    agg = rows.groupBy("partner").agg(*pnl_aggs(), installs_sum().alias("installs"))
+def publisher_roas_all_offers(enriched: DataFrame, as_of: date, from_date: date | None = None, to_date: date | None = None) -> DataFrame:
+    """Per offer and publisher: margin and return on spend over a window (default 30 days)."""
+    rows = Slice(from_date or as_of - timedelta(days=30), to_date or as_of).apply(enriched)
+    agg = rows.groupBy("offerName", "partner").agg(*pnl_aggs(), installs_sum().alias("installs"))
     rev, cost = F.col("_rev"), F.col("_cost")
     roas = F.when(cost.cast("double") != 0, round_half_up(F.lit(100.0) * rev.cast("double") / cost.cast("double"), 1))
     return agg.select(
+        "offerName",
         "partner",
         money_out(rev).alias("revenue"),
         money_out(cost).alias("cost"),
         "installs",
         pct_or_zero(rev - cost, rev, 1).alias("margin_pct"),
         F.coalesce(roas, F.lit(100.0)).alias("roas"),
-    ).orderBy(F.col("installs").desc(), "partner")
+    )
+
+
+def publisher_roas(
+    enriched: DataFrame, offer: str, as_of: date, from_date: date | None = None, to_date: date | None = None
+) -> DataFrame:
+    """The publishers of one offer with their margin and return on spend, most installs first."""
+    rows = publisher_roas_all_offers(enriched, as_of, from_date, to_date).where(F.col("offerName") == offer)
+    return rows.drop("offerName").orderBy(F.col("installs").desc(), "partner")
 
 
 def top_n_with_others(

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaign_lens.functions.text import blank_as_null
 from campaign_lens.functions.timefmt import utc_text
 from campaign_lens.operators.pricing import dimension_join
 
@@ -93,16 +94,25 @@ def structure_version_diff(structures: DataFrame) -> DataFrame:
     return both.select(*PAIR, "from_version", "to_version", "goal", change.alias("change"))
 
 
+def _numbered(requests: DataFrame, structures: DataFrame, order: list[str]) -> DataFrame:
+    """``requests`` with the ``version`` that each gets: they continue from their pair's highest one in ``order``."""
+    top = structures.groupBy(*PAIR).agg(F.max("version").alias("_top"))
+    place = F.row_number().over(Window.partitionBy(*PAIR).orderBy(*order))
+    joined = dimension_join(requests, top, on=list(PAIR), how="left")
+    return joined.withColumn("version", (F.coalesce("_top", F.lit(0)) + place).cast("int")).drop("_top")
+
+
 def create_structure_versions(structures: DataFrame, steps: DataFrame, uploads: DataFrame) -> DataFrame:
-    """New pending versions from accepted reward sheets, numbered after each pair's highest version."""
+    """New pending versions from accepted reward sheets, numbered after each pair's highest version.
+
+    Columns of the structure table, with ``upload_id``, ``step_count`` and ``total_payout``; a new
+    version takes its offer's name from the pair's latest one.
+    """
     accepted = uploads.join(steps.select("upload_id").distinct(), on="upload_id", how="left_semi").where(
         F.col("publisher_id").isNotNull() & F.col("offer_id").isNotNull()
     )
-    top = structures.groupBy(*PAIR).agg(F.max("version").alias("_top"))
-    w = Window.partitionBy(*PAIR).orderBy("uploaded_at", "upload_id")
-    numbered = dimension_join(accepted, top, on=list(PAIR), how="left").withColumn(
-        "version", (F.coalesce(F.col("_top"), F.lit(0)) + F.row_number().over(w)).cast("int")
-    )
+    names = structures.groupBy(*PAIR).agg(F.max_by("offer_name", "version").alias("offer_name"))
+    numbered = dimension_join(_numbered(accepted, structures, ["uploaded_at", "upload_id"]), names, on=list(PAIR), how="left")
     per_upload = steps.groupBy("upload_id").agg(
         F.array_sort(
             F.collect_list(
@@ -113,15 +123,52 @@ def create_structure_versions(structures: DataFrame, steps: DataFrame, uploads:
     out = numbered.join(per_upload, on="upload_id")
     return out.select(
         "upload_id",
+        F.concat(F.lit("st-upload-"), F.col("upload_id").cast("string")).alias("id"),
         *PAIR,
+        "offer_name",
         "version",
         F.lit("pending").alias("status"),
         F.transform("_steps", lambda s: s.dropFields("step")).alias("reward_steps"),
+        F.array().cast("array<string>").alias("iap_events"),
+        utc_text("uploaded_at").alias("created_at"),
+        F.col("uploaded_by").alias("created_by"),
         F.size("_steps").cast("int").alias("step_count"),
         F.aggregate("_steps", F.lit(0.0), lambda acc, s: acc + F.coalesce(s["payout"], F.lit(0.0))).alias("total_payout"),
     )
 
 
+def clone_structures(structures: DataFrame, clones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(copies, rejected)`` of requests to copy a structure to a (publisher, offer) pair.
+
+    A copy is pending and numbered after the target pair's highest version; it keeps the source's
+    steps, links and events.  Copies have the columns of the structure table and ``clone_id``.
+    """
+    asked = clones.select(
+        "clone_id", F.trim("source_id").alias("source_id"), blank_as_null("target_publisher_id").alias("publisher_id"),
+        blank_as_null("target_offer_id").alias("offer_id"), blank_as_null("target_offer_name").alias("_name"), "requested_at", "requested_by",
+    )
+    kept = ("offer_name", "reward_steps", "tracking_link", "preview_url", "iap_events")
+    sources = structures.select(F.col("id").alias("source_id"), *kept, F.lit(True).alias("_known"))
+    joined = asked.join(sources, on="source_id", how="left")
+    reason = (
+        F.when(F.col("_known").isNull(), "unknown_source")
+        .when(F.col("publisher_id").isNull(), "missing_publisher_id")
+        .when(F.col("offer_id").isNull(), "missing_offer_id")
+    )
+    checked = joined.withColumn("reason", reason)
+    copies = _numbered(checked.where("reason is null"), structures, ["requested_at", "clone_id"]).withColumns({
+        "id": F.concat(F.lit("st-clone-"), F.col("clone_id").cast("string")),
+        "offer_name": F.coalesce("_name", "offer_name"),
+        "status": F.lit("pending"),
+        "created_at": utc_text("requested_at"),
+        "created_by": F.col("requested_by"),
+        "live_at": F.lit(None).cast("string"),
+        "paused_at": F.lit(None).cast("string"),
+    })
+    rejected = checked.where("reason is not null").select("clone_id", "source_id", "publisher_id", "offer_id", "reason")
+    return copies.select("clone_id", *structures.columns), rejected
+
+
 REPLAY_SCHEMA = (
     "id string, status string, live_changes int, live_at timestamp, paused_at timestamp, "
     "command_id bigint, command string, reason string"

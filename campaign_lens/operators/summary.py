@@ -34,8 +34,8 @@ def current_rows(postbacks: DataFrame, order_col: str = "ingest_seq") -> DataFra
     return postbacks.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def daily_summary(current: DataFrame) -> DataFrame:
-    """Group current rows by day, partner, offer and goal.
+def daily_summary(current: DataFrame, *more_keys: str) -> DataFrame:
+    """Group current rows by day, partner, offer and goal, and by ``more_keys`` if given.
 
     ``date`` is the stored day, never derived from the event time.  Null keys
     become ``Unknown``; text is kept exactly.  Invalid rows still count as
@@ -47,6 +47,7 @@ def daily_summary(current: DataFrame) -> DataFrame:
         F.coalesce(F.col("partner"), F.lit(UNKNOWN)).alias("partner"),
         F.coalesce(F.col("offerName"), F.lit(UNKNOWN)).alias("offerName"),
         F.coalesce(F.col("goal"), F.lit(UNKNOWN)).alias("goal"),
+        *more_keys,
     ).agg(
         F.sum(money("payout")).cast(MONEY).alias("payout"),
         F.count(F.lit(1)).alias("conversions"),

@@ -55,3 +55,10 @@ def kpi_target_check_run(spark: SparkSession, root: str) -> DataFrame:
     """All stored targets against the install cohorts of all stored days."""
     t = RunContext(spark, root).tables
     return kpi_target_check(t.postbacks, t.game_configs)
+
+
+def pair_time_to_complete_run(spark: SparkSession, root: str) -> DataFrame:
+    """Median time to each funnel step for every publisher and offer pair; no users means no time."""
+    ctx = RunContext(spark, root)
+    _, timed = funnel.cohort_funnel(ctx.tables.postbacks, ctx.tables.game_configs, _request(ctx, funnel.PAIR_SCOPE), with_timings=True)
+    return timed.fillna(0, subset=["users"])

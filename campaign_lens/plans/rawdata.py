@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_lens.operators import browse, catalogue
+from campaign_lens.operators import browse, catalogue, traffic
 from campaign_lens.operators.config_edits import edited_tables
 from campaign_lens.operators.restatement import config_change_impact
 from campaign_lens.operators.slices import Slice
@@ -135,5 +135,15 @@ def load_configs_if_absent_run(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
+def rejection_reasons_run(spark: SparkSession, root: str) -> DataFrame:
+    """Reasons of all rejected conversions over all stored days."""
+    return traffic.rejection_reasons(RunContext(spark, root).tables.postbacks)
+
+
+def unpaid_traffic_run(spark: SparkSession, root: str) -> DataFrame:
+    t = RunContext(spark, root).tables
+    return traffic.unpaid_traffic(t.postbacks, t.game_configs)
+
+
 def slice_for(ctx: RunContext) -> Slice:
     return ctx.week_slice()

@@ -256,3 +256,13 @@ def breakdown_filter_report(spark: SparkSession, root: str) -> DataFrame:
     """First page of all pairs over all stored days, highest revenue first."""
     ctx = RunContext(spark, root)
     return profiles.breakdown_filter(ctx.enriched, Slice(to_date=ctx.as_of))
+
+
+def pair_daily_trend_report(spark: SparkSession, root: str) -> DataFrame:
+    ctx = RunContext(spark, root)
+    return reports.pair_daily_trend(ctx.enriched, ctx.week_slice())
+
+
+def publisher_roas_all_offers_report(spark: SparkSession, root: str) -> DataFrame:
+    ctx = RunContext(spark, root)
+    return reports.publisher_roas_all_offers(ctx.enriched, ctx.as_of)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_lens.operators import exports, override_edits, overrides, sheets, structures
+from campaign_lens.operators.forecast import structure_margin_forecast
 from campaign_lens.operators.payout_audit import structure_payout_audit
 from campaign_lens.plans.context import RunContext
-from campaign_lens.session import new_work_dir
+from campaign_lens.session import new_work_dir, staged
 
 
 def structure_catalogue_run(spark: SparkSession, root: str) -> DataFrame:
@@ -56,6 +57,11 @@ def structure_payout_audit_run(spark: SparkSession, root: str) -> DataFrame:
     return structure_payout_audit(t.postbacks, t.publisher_structures)
 
 
+def structure_margin_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    t = RunContext(spark, root).tables
+    return structure_margin_forecast(t.postbacks, t.publisher_structures, t.game_configs)
+
+
 def export_reward_sheets_run(spark: SparkSession, root: str) -> DataFrame:
     """Every structure's reward sheet, also written as one CSV file each."""
     sheets_of = exports.reward_sheets(RunContext(spark, root).tables.publisher_structures)
@@ -101,25 +107,36 @@ def upsert_overrides_run(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+def _extended_structures(structures_now: DataFrame, new: DataFrame, purpose: str) -> str:
+    """A copy of the structure table with new rows appended; columns that they lack are null.  Returns its folder."""
+    table = f"{new_work_dir(new.sparkSession, purpose)}/structures"
+    both = structures_now.unionByName(new.select(*[c for c in new.columns if c in structures_now.columns]), allowMissingColumns=True)
+    both.write.parquet(table)
+    return table
+
+
 def create_structure_versions_run(spark: SparkSession, root: str) -> DataFrame:
     """New pending versions from accepted reward sheets, appended to a copy of the structure table."""
     t = RunContext(spark, root).tables
     steps, _ = sheets.import_reward_sheets(t.sheet_uploads)
-    created = structures.create_structure_versions(t.publisher_structures, steps, t.sheet_uploads)
-    table = new_work_dir(spark, "structures")
-    t.publisher_structures.select("id", "publisher_id", "offer_id", "version", "status", "reward_steps").write.mode(
-        "overwrite"
-    ).parquet(table)
-    from pyspark.sql import functions as F
-
-    appended = created.select(
-        F.concat(F.lit("st-"), F.col("upload_id").cast("string")).alias("id"),
-        "publisher_id", "offer_id", "version", "status", "reward_steps",
-    )
-    appended.write.mode("append").parquet(table)
+    created = staged(structures.create_structure_versions(t.publisher_structures, steps, t.sheet_uploads), "new-versions")
+    _extended_structures(t.publisher_structures, created, "created-structures")
     return created.select("upload_id", "publisher_id", "offer_id", "version", "status", "step_count", "total_payout")
 
 
+def clone_structures_run(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of structures for other pairs, appended to a copy of the structure table; rejected requests are written."""
+    t = RunContext(spark, root).tables
+    copies, rejected = structures.clone_structures(t.publisher_structures, t.structure_clones)
+    copies = staged(copies, "structure-copies")
+    _extended_structures(t.publisher_structures, copies, "cloned-structures")
+    rejected.write.parquet(f"{new_work_dir(spark, 'clone-rejects')}/rows")
+    return copies.select(
+        "clone_id", "publisher_id", "offer_id", "offer_name", "version", "status", "reward_steps", "tracking_link", "preview_url", "iap_events",
+        "created_by",
+    )
+
+
 def override_ledger_search_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole override ledger, newest first."""
     return overrides.override_ledger_search(RunContext(spark, root).tables.manual_overrides)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -47,6 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new work folder and read back, so that later steps share one computation of it."""
+    path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import csv
 import json
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from campaign_lens.functions.text import normalise_offer_id
+from campaign_lens.operators.browse import write_export_csv
 from campaign_lens.operators.catalogue import append_stubs
-from campaign_lens.plans.syncjobs import read_stored, sync_pages_into, write_days
+from campaign_lens.plans.syncjobs import SyncTables, read_stored, sync_pages_into, write_days
 from campaign_lens.sources.sheets import line_fields
 from campaign_lens.sources.tables import schema_of
+from campaign_lens.streaming import ingest
 
 DAY, OTHER = date(2024, 1, 20), date(2024, 1, 19)
 
@@ -44,13 +48,57 @@ def test_stubs_leave_the_other_columns_of_the_config_table(spark, tmp_path):
 
 
 def test_a_day_that_the_allow_list_empties_is_empty_in_both_tables(spark, tmp_path):
-    raw, summary, runs = (str(tmp_path / n) for n in ("raw", "summary", "runs"))
+    tables = SyncTables.under(str(tmp_path))
+    rows_of(spark, "game_configs", []).write.parquet(tables.configs)
     old = [{"_id": "a", "partner": "9", "goal": "install", "date": DAY, "ingest_seq": 1}, {"_id": "b", "partner": "9", "date": OTHER, "ingest_seq": 2}]
-    write_days(rows_of(spark, "postbacks", old), [DAY, OTHER], raw, str(tmp_path / "first"))
-    body = json.dumps({"total": 1, "payload": [{"_id": "c", "partner": "9", "goal": "install"}]})
+    write_days(rows_of(spark, "postbacks", old), [DAY, OTHER], tables.raw)
+    body = json.dumps({"total": 1, "payload": [{"_id": "c", "partner": "9", "goal": "install", "offer": "77"}]})
     page = {"page_id": 1, "fetch_id": 1, "date": DAY, "skip": 0, "page_limit": 500, "probed_total": 1, "body": body}
     publishers = rows_of(spark, "publishers", [{"publisher_id": "9", "enabled": False}])
-    days = sync_pages_into(spark, raw, summary, runs, str(tmp_path), rows_of(spark, "postback_pages", [page]), publishers)
+    days = sync_pages_into(spark, tables, rows_of(spark, "postback_pages", [page]), publishers)
     assert days == [DAY]
-    assert [r._id for r in read_stored(spark, raw).collect()] == ["b"]
-    assert spark.read.parquet(summary).where("conversions > 0").count() == 0
+    assert [r._id for r in read_stored(spark, tables.raw).collect()] == ["b"]
+    assert spark.read.parquet(tables.summary).where("conversions > 0").count() == 0
+    assert {(r._id, r.date) for r in spark.read.parquet(tables.rejected).collect()} == {("a", DAY), ("c", DAY)}
+    assert spark.read.parquet(tables.runs).first().rejected == 2
+
+
+def test_sync_keeps_all_columns_and_adds_pending_configs(spark, tmp_path):
+    tables = SyncTables.under(str(tmp_path))
+    rows_of(spark, "game_configs", [{"id": "x", "offer_id": "5", "offer_name": "Five"}]).write.parquet(tables.configs)
+    old = {"_id": "a", "partner": "9", "offer": "5", "city": "Pune", "currency": "usd", "errors": ["e"], "date": DAY, "ingest_seq": 1}
+    write_days(rows_of(spark, "postbacks", [old]), [DAY], tables.raw)
+    payload = [{"_id": "b", "partner": "9", "offer": "77.0", "offerName": "Seven CPE", "valid": "1", "capValid": 2, "partnerValid": "TRUE", "payout": "10d"}]
+    page = {"page_id": 1, "fetch_id": 1, "date": DAY, "probed_total": 1, "body": json.dumps({"total": 1, "payload": payload})}
+    publishers = rows_of(spark, "publishers", [{"publisher_id": "9"}])
+    for _ in range(2):  # the second run changes nothing
+        sync_pages_into(spark, tables, rows_of(spark, "postback_pages", [page]), publishers)
+        found = {r._id: r for r in read_stored(spark, tables.raw).collect()}
+        assert found["a"].asDict() == {c: None for c in found["a"].asDict()} | old
+        assert (found["b"].valid, found["b"].capValid, found["b"].partnerValid, found["b"].payout) == (False, True, True, 0.0)
+        configs = {r.offer_id: (r.id, r.offer_name, r.campaign_status, r.game_type) for r in spark.read.parquet(tables.configs).collect()}
+        assert configs == {"5": ("x", "Five", None, None), "77": ("pending-77", "Seven CPE", "pending", "CPE")}
+
+
+def test_exported_file_reads_back_as_it_was(spark, tmp_path):
+    rows = [(" Game A ", 'say "hi", ok', "x\\"), ("b", "", None)]
+    write_export_csv(spark.createDataFrame(rows, "offerName string, errors string, city string").coalesce(1), str(tmp_path / "out"))
+    [file] = (tmp_path / "out").glob("*.csv")
+    with open(file, newline="") as written:
+        assert list(csv.reader(written)) == [["offerName", "errors", "city"], [" Game A ", 'say "hi", ok', "x\\"], ["b", "", ""]]
+
+
+def test_a_batch_replayed_after_a_crash_leaves_no_stale_day(spark, tmp_path, monkeypatch):
+    state, summary, staging = (str(tmp_path / n) for n in ("state", "summary", "staging"))
+
+    def batch(seq, time):
+        return rows_of(spark, "postbacks", [{"_id": "a", "partner": "9", "date": DAY, "ingest_seq": seq, "time": time}])
+
+    ingest.merge_ist_batch(batch(1, "2024-01-20T10:00:00Z"), 0, state, summary, staging)
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest, "ist_day_summary", lambda _: 1 / 0)  # stops between the two writes
+        with pytest.raises(ZeroDivisionError):
+            ingest.merge_ist_batch(batch(2, "2024-01-21T10:00:00Z"), 1, state, summary, staging)
+    ingest.merge_ist_batch(batch(2, "2024-01-21T10:00:00Z"), 1, state, summary, staging)
+    found = spark.read.parquet(summary).where("partner is not null").collect()
+    assert [(str(r.day), r.conversions) for r in found] == [("2024-01-21", 1)]
