@@ -227,11 +227,12 @@ def duration_text(seconds: Column) -> Column:
     def part(v: Column, unit: str) -> Column:
         return F.concat(v.cast("string"), F.lit(unit))
 
-    return (
+    return F.when(
+        s.isNotNull(),
         F.when(s < 60, part(s, "s"))
         .when(s < 3600, F.concat_ws(" ", part(F.floor(s / 60), "m"), part(s % 60, "s")))
         .when(s < 86400, F.concat_ws(" ", part(F.floor(s / 3600), "h"), part(F.floor((s % 3600) / 60), "m")))
-        .otherwise(F.concat_ws(" ", part(F.floor(s / 86400), "d"), part(F.floor((s % 86400) / 3600), "h")))
+        .otherwise(F.concat_ws(" ", part(F.floor(s / 86400), "d"), part(F.floor((s % 86400) / 3600), "h"))),
     )
 
 
