@@ -22,6 +22,17 @@ def money(c: Column | str) -> Column:
     return F.coalesce(F.nanvl(c.cast("double"), F.lit(0.0)).try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
+def amount(c: Column | str) -> Column:
+    """A money value as it is, in DOUBLE; null and NaN become 0."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(F.nanvl(c.cast("double"), F.lit(0.0)), F.lit(0.0))
+
+
+def rounded_total(c: Column | str) -> Column:
+    """Sum of money values as DECIMAL(18,4), rounded once at the end; a total that does not fit is an error."""
+    return F.sum(amount(c).cast("decimal(28,10)")).cast(MONEY)
+
+
 def money_total(c: Column | str) -> Column:
     """Exact sum of a money column (each value first read as DECIMAL(18,4))."""
     return F.coalesce(F.sum(money(c)), F.lit(0).cast(MONEY))

@@ -14,6 +14,12 @@ def money(expr: str) -> str:
     return f"coalesce(TRY_CAST(CASE WHEN isnan(CAST({expr} AS DOUBLE)) THEN 0 ELSE CAST({expr} AS DOUBLE) END AS DECIMAL(18,4)), 0)"
 
 
+def rounded_total(expr: str) -> str:
+    """Sum of money values as DECIMAL(18,4), rounded once at the end."""
+    value = f"CASE WHEN isnan(CAST({expr} AS DOUBLE)) THEN 0 ELSE coalesce(CAST({expr} AS DOUBLE), 0) END"
+    return f"CAST(sum(CAST({value} AS DECIMAL(28,10))) AS DECIMAL(18,4))"
+
+
 def money_total(expr: str) -> str:
     return f"coalesce(sum({money(expr)}), 0)"
 

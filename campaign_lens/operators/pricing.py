@@ -139,12 +139,12 @@ def _split_override(override: Column, own: Column, total: Column, rows: Column)
     return round_half_up(share, 4)
 
 
-def enriched_summary(summary: DataFrame, game_configs: DataFrame, manual_overrides: DataFrame) -> DataFrame:
+def enriched_summary(summary: DataFrame, game_configs: DataFrame, manual_overrides: DataFrame, *more: str) -> DataFrame:
     """Priced, eligibility-gated and override-adjusted daily summary (no date filter).
 
     Columns: date, partner, offerName, goal, offer_id, conversions,
     valid_conversions, unique_installs, config_revenue, revenue, cost,
-    revenue_source.  Filter the result, never the input: a goal filter below
+    revenue_source, and the columns of the summary named in ``more``.  Filter the result, never the input: a goal filter below
     the override split would hand one goal the whole override.
     """
     names = offer_name_map(game_configs)
@@ -154,8 +154,8 @@ def enriched_summary(summary: DataFrame, game_configs: DataFrame, manual_overrid
     priced = dimension_join(priced, eligible_offer_ids(game_configs), on="offer_id", how="left_semi")
     priced = dimension_join(priced, goal_bids(game_configs), on=["offerName", "goal"], how="left")
     n = F.when(F.col("unique_installs") > 0, F.col("unique_installs")).otherwise(F.col("conversions"))
-    bid = F.coalesce(F.col("bid"), F.lit(0.0)).try_cast("decimal(18,6)")
-    config_revenue = F.round(n.cast("decimal(20,0)") * F.coalesce(bid, F.lit(0).cast("decimal(18,6)")), 4)
+    bid = F.coalesce(F.col("bid"), F.lit(0.0)).try_cast("decimal(24,6)")
+    config_revenue = F.round(n.cast("decimal(20,0)") * F.coalesce(bid, F.lit(0).cast("decimal(24,6)")), 4)
     priced = priced.withColumn("_cr", config_revenue.cast(MONEY))
 
     joined = dimension_join(priced, current_overrides(manual_overrides), on=["date", "partner", "offer_id"])
@@ -184,6 +184,7 @@ def enriched_summary(summary: DataFrame, game_configs: DataFrame, manual_overrid
         revenue.alias("revenue"),
         cost.alias("cost"),
         F.when(has_rev, F.lit("override")).otherwise(F.lit("config")).alias("revenue_source"),
+        *more,
     )
 
 

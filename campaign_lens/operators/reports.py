@@ -126,6 +126,15 @@ def pair_daily_trend(enriched: DataFrame, slc: Slice) -> DataFrame:
     return agg.select("partner", "offerName", "date", *pnl_columns(), "installs")
 
 
+def monthly_statement(enriched: DataFrame) -> DataFrame:
+    """Each month's result per publisher and offer, with the cost as tracked before overrides (``payout``)."""
+    agg = enriched.groupBy(F.trunc("date", "month").alias("month"), "partner", "offerName").agg(
+        *pnl_aggs(), F.sum("payout").alias("_tracked"), conversions_sum().alias("conversions"), installs_sum().alias("installs")
+    )
+    tracked = money_out(F.col("_tracked")).alias("tracked_cost")
+    return agg.select("month", "partner", "offerName", tracked, *pnl_columns(), "conversions", "installs")
+
+
 def publishers_summary(enriched: DataFrame, slc: Slice) -> DataFrame:
     rows = slc.apply(enriched)
     agg = rows.groupBy("partner").agg(

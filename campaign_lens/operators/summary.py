@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_lens.functions import sqltext as _sql
-from campaign_lens.functions.money import MONEY, money
+from campaign_lens.functions.money import MONEY, rounded_total
 from campaign_lens.functions.text import is_install
 
 SUMMARY_KEYS = ("date", "partner", "offerName", "goal")
@@ -49,7 +49,7 @@ def daily_summary(current: DataFrame, *more_keys: str) -> DataFrame:
         F.coalesce(F.col("goal"), F.lit(UNKNOWN)).alias("goal"),
         *more_keys,
     ).agg(
-        F.sum(money("payout")).cast(MONEY).alias("payout"),
+        rounded_total("payout").alias("payout"),
         F.count(F.lit(1)).alias("conversions"),
         F.count_if(F.coalesce(F.col("valid"), F.lit(False))).alias("valid_conversions"),
         F.count_distinct(install_cid).alias("unique_installs"),
@@ -155,7 +155,7 @@ DAILY_SUMMARY_CTE = f"""daily_summary AS (
          coalesce(partner, 'Unknown') AS partner,
          coalesce(offerName, 'Unknown') AS offerName,
          coalesce(goal, 'Unknown') AS goal,
-         CAST(sum({_sql.money('payout')}) AS DECIMAL(18,4)) AS payout,
+         {_sql.rounded_total('payout')} AS payout,
          count(*) AS conversions,
          count(*) FILTER (WHERE coalesce(valid, false)) AS valid_conversions,
          count(DISTINCT CASE WHEN {_sql.is_install('goal')} THEN cid END) AS unique_installs
