@@ -7,7 +7,7 @@ It is read with one small aggregate over the ``date`` column only.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from functools import cached_property
 
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from campaign_lens.operators.pricing import enriched_summary
 from campaign_lens.operators.slices import Slice
-from campaign_lens.operators.summary import build_daily_summary
+from campaign_lens.operators.summary import build_daily_summary, read_daily_summary
+from campaign_lens.session import new_work_dir
 from campaign_lens.sources.tables import Tables
 
 EPOCH_DAY = date(1970, 1, 1)
@@ -32,6 +33,8 @@ class RunContext:
     spark: SparkSession
     root: str
     as_of_override: date | None = None
+    #: Where a daily summary is stored, as syncs and streams keep it; without one it is built from the raw rows.
+    summary_path: str | None = None
     tables: Tables = field(init=False)
 
     def __post_init__(self):
@@ -43,8 +46,17 @@ class RunContext:
 
     @cached_property
     def summary(self) -> DataFrame:
+        if self.summary_path:
+            return read_daily_summary(self.spark, self.summary_path)
         return build_daily_summary(self.tables.postbacks)
 
+    def with_stored_summary(self) -> RunContext:
+        """This context over a summary that is built and stored now, for reports that read it several times."""
+        path = self.summary_path or f"{new_work_dir(self.spark, 'report-summary')}/days"
+        if not self.summary_path:
+            self.summary.write.parquet(path)
+        return replace(self, summary_path=path)
+
     @cached_property
     def enriched(self) -> DataFrame:
         return enriched_summary(self.summary, self.tables.game_configs, self.tables.manual_overrides)

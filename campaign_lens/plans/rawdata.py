@@ -121,7 +121,7 @@ def apply_config_changes_run(spark: SparkSession, root: str) -> DataFrame:
 
 def config_change_impact_run(spark: SparkSession, root: str) -> DataFrame:
     """What the batch of edits does to the revenue and cost of every offer over all stored days."""
-    ctx = RunContext(spark, root)
+    ctx = RunContext(spark, root).with_stored_summary()
     t = ctx.tables
     configs, _, _ = edited_tables(t.game_configs, t.publishers, t.config_changes)
     return config_change_impact(ctx.summary, t.game_configs, configs, t.manual_overrides)

@@ -93,12 +93,12 @@ def top_offers_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def offers_summary_report(spark: SparkSession, root: str) -> DataFrame:
-    ctx = RunContext(spark, root)
+    ctx = RunContext(spark, root).with_stored_summary()
     return reports.offers_summary(ctx.enriched, ctx.week_slice())
 
 
 def offers_summary_kpis_report(spark: SparkSession, root: str) -> DataFrame:
-    ctx = RunContext(spark, root)
+    ctx = RunContext(spark, root).with_stored_summary()
     return reports.offers_summary_kpis(ctx.enriched, ctx.week_slice())
 
 
@@ -156,7 +156,7 @@ def revenue_at_risk_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scale_opportunities_report(spark: SparkSession, root: str) -> DataFrame:
-    ctx = RunContext(spark, root)
+    ctx = RunContext(spark, root).with_stored_summary()
     return health.scale_opportunities(ctx.enriched, ctx.week_slice(), ctx.as_of)
 
 
@@ -171,17 +171,17 @@ def valid_rate_drops_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomaly_groups_report(spark: SparkSession, root: str) -> DataFrame:
-    ctx = RunContext(spark, root)
+    ctx = RunContext(spark, root).with_stored_summary()
     return health.anomaly_groups(ctx.enriched, ctx.week_slice(), ctx.as_of)
 
 
 def priority_list_report(spark: SparkSession, root: str) -> DataFrame:
-    ctx = RunContext(spark, root)
+    ctx = RunContext(spark, root).with_stored_summary()
     return health.priority_list(ctx.enriched, ctx.week_slice(), ctx.as_of)
 
 
 def health_digest_tallies_report(spark: SparkSession, root: str) -> DataFrame:
-    ctx = RunContext(spark, root)
+    ctx = RunContext(spark, root).with_stored_summary()
     return health.health_digest_tallies(ctx.enriched, ctx.week_slice(), ctx.as_of)
 
 

@@ -24,3 +24,10 @@ def test_refresh_equals_rebuild_on_listed_days(spark):
     days = [r["date"] for r in refreshed.select("date").distinct().collect()]
     rebuilt = build_daily_summary(RunContext(spark, root).tables.postbacks).where(F.col("date").isin(days))
     assert rows_of_spark(refreshed) == rows_of_spark(rebuilt.select(*refreshed.columns))
+
+
+def test_reports_over_a_stored_summary_leave_the_raw_rows_alone(spark):
+    plain = RunContext(spark, sf_dir("0.001"))
+    stored = plain.with_stored_summary()
+    assert "postbacks.parquet" not in stored.enriched._jdf.queryExecution().toString()
+    assert rows_of_spark(stored.enriched) == rows_of_spark(plain.enriched)
