@@ -49,7 +49,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Every document's classes, its calibrated probability and whether it is taken."""
-    return mixing.mixture(mixing.with_topics(_table(spark, root, "documents")))
+    return mixing.mixture(mixing.with_topics(_table(spark, root, "documents"), ranks_file()))
 
 
 def near_equal_embeddings(spark: SparkSession, root: str) -> DataFrame:

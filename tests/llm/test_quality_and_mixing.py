@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campaign_lens.llm import mixing, quality
+from campaign_lens.llm.queries import ranks_file
 
 
 def test_held_out_accuracy(table):
@@ -40,21 +41,21 @@ def test_raking_reaches_the_margins():
 
 def test_mixture_takes_the_target_shares(spark):
     rows = spark.range(60_000).selectExpr(
-        "id as doc_id", "if(id % 3 = 0, 'a', if(id % 7 = 0, null, 'b')) as source", "if(id % 2 = 0, 'x', 'y') as lang", "string(id % 5) as topic", "10 + id % 11 as words"
+        "id as doc_id", "if(id % 3 = 0, 'a', if(id % 7 = 0, null, 'b')) as source", "if(id % 2 = 0, 'x', 'y') as lang", "string(id % 5) as topic", "10 + id % 11 as tokens"
     )
     found = mixing.mixture(rows, {"source": {"a": 0.6, "b": 0.3, mixing.NONE: 0.1}}, share=0.4)
     assert found.count() == 60_000
-    taken = {r.source: r.n for r in found.where("kept").groupBy("source").agg(F.sum("words").alias("n")).collect()}
+    taken = {r.source: r.n for r in found.where("kept").groupBy("source").agg(F.sum("tokens").alias("n")).collect()}
     total = sum(taken.values())
     assert {k: v / total for k, v in taken.items()} == pytest.approx({"a": 0.6, "b": 0.3, mixing.NONE: 0.1}, abs=0.02)
-    assert total / rows.agg(F.sum("words")).first()[0] == pytest.approx(0.4, abs=0.02)
+    assert total / rows.agg(F.sum("tokens")).first()[0] == pytest.approx(0.4, abs=0.02)
 
 
 def test_each_of_many_sources_reaches_its_own_target(spark):
-    rows = spark.range(60_000).selectExpr("id as doc_id", "concat('s', id % 200) as source", "'x' as lang", "'0' as topic", "10 + id % 200 as words")
+    rows = spark.range(60_000).selectExpr("id as doc_id", "concat('s', id % 200) as source", "'x' as lang", "'0' as topic", "10 + id % 200 as tokens")
     found = mixing.mixture(rows, {"source": {"s0": 0.02, "s1": 0.01, "s199": 0.97}}, share=0.004)
-    odds = {r.source: (r.p, r.n) for r in found.groupBy("source").agg(F.max("probability").alias("p"), F.sum("words").alias("n")).collect()}
-    total = rows.agg(F.sum("words")).first()[0] * 0.004
+    odds = {r.source: (r.p, r.n) for r in found.groupBy("source").agg(F.max("probability").alias("p"), F.sum("tokens").alias("n")).collect()}
+    total = rows.agg(F.sum("tokens")).first()[0] * 0.004
     assert len(odds) == 200
     for source, target in {"s0": 0.02, "s1": 0.01, "s199": 0.97, "s5": 0}.items():
         assert odds[source][0] * odds[source][1] == pytest.approx(target * total, abs=1e-6 * total)
@@ -62,14 +63,16 @@ def test_each_of_many_sources_reaches_its_own_target(spark):
 
 def test_odd_documents_are_mixed(table):
     docs = table("odd", "documents").withColumn("topic", F.lit(1))
-    assert mixing.mixture(mixing.with_topics(docs)).count() == docs.count()
-    assert mixing.mixed_sources(docs.limit(0)).isEmpty()
+    assert mixing.mixture(mixing.with_topics(docs, ranks_file())).count() == docs.count()
+    silent = docs.withColumn("text", F.lit(None).cast("string"))
+    assert mixing.mixed_sources(silent, ranks_file()).count() == docs.count()
+    assert mixing.mixed_sources(docs.limit(0), ranks_file()).isEmpty()
 
 
 def test_mixture_does_not_depend_on_where_rows_lie(table):
     docs = table("sf0.01", "documents")
 
     def taken(rows):
-        return {tuple(r) for r in mixing.mixture(mixing.with_topics(rows)).select("doc_id", "topic", "kept").collect()}
+        return {tuple(r) for r in mixing.mixture(mixing.with_topics(rows, ranks_file())).select("doc_id", "topic", "kept").collect()}
 
     assert taken(docs) == taken(docs.repartition(7, F.rand(3)))
