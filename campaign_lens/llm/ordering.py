@@ -6,18 +6,18 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from campaign_lens.llm.common import staged
+from campaign_lens.llm.common import changes, staged, whole_groups
 from campaign_lens.llm.tokens import encoder
 from campaign_lens.llm.words import mixed
 
 SEQUENCES_A_SHARD = 8192
+#: Sequences that are compressed together on their way, and how many such blocks a task deals out to the shards at once.
+BLOCK, BLOCKS_AT_ONCE = 512, 16
 _ID = np.dtype("<u2")
 
 
@@ -41,49 +41,94 @@ def shuffled_slots(index: np.ndarray, total: int, key: int, rounds: int = 6) ->
     return out.astype(np.int64)
 
 
-def _squeezed(ids: bytes) -> bytes:
-    """Ids on their way to their shard: all low bytes, then all high ones, compressed."""
-    return zstandard.compress(np.frombuffer(ids, np.uint8).reshape(-1, _ID.itemsize).T.tobytes(), 3)
-
-
-@F.pandas_udf(BinaryType())
-def _restored(squeezed: pd.Series) -> pd.Series:
-    return squeezed.map(lambda x: np.frombuffer(zstandard.decompress(x), np.uint8).reshape(_ID.itemsize, -1).T.tobytes())
-
-
 def token_sequences(docs: DataFrame, ranks_file: str, length: int, end_id: int) -> DataFrame:
     """The token stream of each input partition cut into sequences of ``length`` 16-bit ids.
 
-    Every document ends with ``end_id``; the last sequence of a partition is filled up with it.
-    The ids are squeezed, since they are written and shuffled before they reach their place.
+    Every document ends with ``end_id``, and a null text counts as empty; the last sequence of a
+    partition is filled up with it.  A row holds up to ``BLOCK`` sequences, compressed together,
+    and says how many (``n``) and where in its partition they begin (``place``).
     """
     end = np.array([end_id], dtype=_ID).tobytes()
     size = length * _ID.itemsize
 
+    def block(place: int, ids: bytes) -> pa.RecordBatch:
+        columns = [pa.array([place], pa.int64()), pa.array([len(ids) // size], pa.int64()), pa.array([zstandard.compress(ids, 3)], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["place", "n", "ids"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, rest, at = encoder(ranks_file), b"", 0
+        encode, stream, at = encoder(ranks_file), bytearray(), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                parts = [rest]
-                for text in batch["text"].slice(start, 500).to_pylist():
-                    ids = np.frombuffer(encode(text or ""), dtype=np.uint32)
-                    if len(ids) and ids.max() > 0xFFFF:
-                        raise ValueError("ids above 65535 do not fit the 16-bit records")
-                    parts += [ids.astype(_ID).tobytes(), end]
-                stream = b"".join(parts)
-                full = len(stream) // size
-                rest = stream[full * size :]
-                cut = [_squeezed(stream[i * size : (i + 1) * size]) for i in range(full)]
-                yield pa.RecordBatch.from_arrays([pa.array(range(at, at + full), pa.int64()), pa.array(cut, pa.binary())], names=["place", "ids"])
-                at += full
-        if rest:
-            last = rest + end * ((size - len(rest)) // _ID.itemsize)
-            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([_squeezed(last)], pa.binary())], names=["place", "ids"])
-
-    cut = docs.select(F.col("text").cast("string")).mapInArrow(run, "place bigint, ids binary")
+            for text in batch["text"]:
+                ids = np.frombuffer(encode(text.as_py() or ""), dtype=np.uint32)
+                if len(ids) and ids.max() > 0xFFFF:
+                    raise ValueError("ids above 65535 do not fit the 16-bit records")
+                stream += ids.astype(_ID).tobytes() + end
+                full = len(stream) // (BLOCK * size)
+                for first in range(0, full * BLOCK * size, BLOCK * size):
+                    yield block(at, bytes(stream[first : first + BLOCK * size]))
+                    at += BLOCK
+                if full:
+                    del stream[: full * BLOCK * size]
+        if stream:
+            yield block(at, bytes(stream) + end * (-len(stream) % size // _ID.itemsize))
+
+    cut = docs.select(F.col("text").cast("string")).mapInArrow(run, "place bigint, n bigint, ids binary")
     return cut.withColumn("part", F.spark_partition_id())
 
 
+def _by_shard(total: int, key: int, size: int):
+    """Sequences at their slots: a row per shard for every ``BLOCKS_AT_ONCE`` blocks, again compressed together."""
+
+    def placed(blocks: list[tuple[int, bytes]]) -> pa.RecordBatch:
+        ids = [np.frombuffer(zstandard.decompress(squeezed), np.uint8).reshape(-1, size) for _, squeezed in blocks]
+        index = np.concatenate([first + np.arange(len(rows)) for (first, _), rows in zip(blocks, ids)])
+        rows, slots = np.concatenate(ids), shuffled_slots(index, total, key)
+        order = np.argsort(slots)
+        slots = slots[order]
+        bounds = [*np.flatnonzero(changes([slots // SEQUENCES_A_SHARD])), len(slots)]
+        parts = list(zip(bounds[:-1], bounds[1:]))
+        columns = [
+            pa.array([slots[a] // SEQUENCES_A_SHARD for a, _ in parts], pa.int32()),
+            pa.array([slots[a:b] % SEQUENCES_A_SHARD for a, b in parts], pa.list_(pa.int32())),
+            pa.array([zstandard.compress(rows[order[a:b]].tobytes(), 3) for a, b in parts], pa.binary()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["shard", "places", "ids"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[int, bytes]] = []
+        for batch in batches:
+            for first, squeezed in zip(batch["first"], batch["ids"]):
+                waiting.append((first.as_py(), squeezed.as_py()))
+                if len(waiting) == BLOCKS_AT_ONCE:
+                    yield placed(waiting)
+                    waiting = []
+        if waiting:
+            yield placed(waiting)
+
+    return run
+
+
+def _whole_shards(size: int):
+    """Each shard as one value, its records in order with a line feed between them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["shard"], rows=1):
+            bounds = [*np.flatnonzero(changes([table["shard"].to_numpy()])), table.num_rows]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                part = table.slice(a, b - a)
+                places = part["places"].combine_chunks().flatten().to_numpy()
+                records = np.full((len(places), size + 1), ord("\n"), np.uint8)
+                at = 0
+                for squeezed in part["ids"]:
+                    rows = np.frombuffer(zstandard.decompress(squeezed.as_py()), np.uint8).reshape(-1, size)
+                    records[places[at : at + len(rows)], :size] = rows
+                    at += len(rows)
+                value = pa.array([records.tobytes()[:-1]], pa.binary())  # the writer ends the last record
+                yield pa.RecordBatch.from_arrays([part["shard"].combine_chunks()[:1], value], names=["shard", "value"])
+
+    return run
+
+
 def write_in_training_order(docs: DataFrame, path: str, ranks_file: str, key: int = 1, length: int = 1024, end_id: int = 2) -> int:
     """Write all documents as shuffled token sequences under ``path``; return their number.
 
@@ -91,23 +136,24 @@ def write_in_training_order(docs: DataFrame, path: str, ranks_file: str, key: in
     of the only file there: ``length`` little-endian 16-bit ids and a line feed.  A reader can
     so go on from any slot.  Spark's own writer commits the files, so a task that is run again
     leaves no part of itself.
+
+    A null or empty text is stored as its end mark alone, repeated rows are stored as often as
+    they come, and a table without rows gives no shard.  A vocabulary with ids above 65535 is refused.
     """
     rows = staged(token_sequences(docs, ranks_file, length, end_id), "training-sequences")
-    sizes = rows.groupBy("part").agg(F.count("*").alias("n"))
+    sizes = staged(rows.groupBy("part").agg(F.sum("n").alias("n")), "training-sizes")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))  # one row per partition
-    total = rows.count()
-
-    @F.pandas_udf("bigint")
-    def slot(index: pd.Series) -> pd.Series:
-        return pd.Series(shuffled_slots(index.to_numpy(), total, key))
-
-    placed = rows.join(F.broadcast(starts), "part").select(slot(F.col("start") + F.col("place")).alias("slot"), "ids")
-    placed = placed.withColumn("shard", F.floor(F.col("slot") / SEQUENCES_A_SHARD).cast("int"))
+    total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    size = length * _ID.itemsize
     (
-        placed.repartitionByRange(max(1, -(-total // SEQUENCES_A_SHARD)), "shard")
-        .sortWithinPartitions("shard", "slot")
-        .select("shard", _restored("ids").cast("string").alias("value"))  # the bytes as they are
+        rows.join(F.broadcast(starts), "part")
+        .select((F.col("start") + F.col("place")).alias("first"), "ids")
+        .mapInArrow(_by_shard(total, key, size), "shard int, places array<int>, ids binary")
+        .repartitionByRange(max(1, -(-total // SEQUENCES_A_SHARD)), "shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(_whole_shards(size), "shard int, value binary")
+        .select("shard", F.col("value").cast("string").alias("value"))  # the bytes as they are
         .write.partitionBy("shard")
         .text(path)
     )
