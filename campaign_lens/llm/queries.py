@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from campaign_lens.llm import bpe, captures, hamming, importance, mixing, near_duplicates, ordering, packing, quality, search, shards, surrogates, vectors
 from campaign_lens.session import new_work_dir
 
-#: The session setting that holds the secret key of the surrogates.
-KEY_SETTING = "spark.campaign_lens.surrogates.key"
+#: The session setting that holds the secret key of the surrogates; Spark hides values of such names in its logs.
+KEY_SETTING = "spark.campaign_lens.surrogates.secret"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,7 +30,10 @@ def word_vocabulary_file() -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "campaign_lens")
+    """The session's secret key.  Where none is set, the session gets a random one, and no other run can repeat its surrogates."""
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

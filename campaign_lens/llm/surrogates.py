@@ -46,8 +46,15 @@ _GIVEN = _any_of(n for line in GIVEN_NAMES for n in line.split())
 #: Words that begin with a capital in headings and are no surnames.
 _NO_SURNAME = (
     "The|And|Or|Of|In|On|At|By|To|For|From|With|But|As|Is|Was|Has|Had|He|She|It|They|We|You|This|That|Who|Der|Die|Das|Und|"
-    "Ist|Hat|Mit|Von|Für|Le|La|Les|Et|Est|Des|Du|El|Los|Las|Es|Que|И|В|На|Не|Он|Она|Это"
+    "Ist|Hat|Mit|Von|Für|Le|La|Les|Et|Est|Des|Du|El|Los|Las|Es|Que|И|В|На|Не|Он|Она|Это|"
+    "Academy|Airport|Avenue|Award|Cathedral|City|College|Council|County|Foundation|Hospital|Institute|Library|Museum|Period|"
+    "Prize|School|Society|Station|Street|University"
 )
+#: Given names that are words of their own; behind an article they name no person, as in "the Christian Church".
+_WORDS_TOO = "April|Art|Christian|Dean|Faith|Frank|Grace|Grant|Hope|Joy|June|Mark|May|Rose|Summer|Victoria|Will"
+_AN_ARTICLE = r"(?<=(?<![\p{L}\p{N}])(?:[Tt]he|[Aa]|[Aa]n) )"
+#: Endings of surnames by gender, a man's and a woman's: the two forms of a family's name count as one.
+ENDINGS = (("([оеё]в|[иы]н)", "", "а"), ("([сц]к)", "ий", "ая"), ("([oe]v)", "", "a"), ("([sc]k)", "i", "a"))
 _SURNAME = rf"(?!(?:{_NO_SURNAME})(?!\p{{L}}))(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)*"
 #: What may stand between a given name and its surname: initials and a particle.
 _BETWEEN = r"(?: \p{Lu}\.){0,2}(?: (?:van der|van den|van|von|de la|de|del|da|di))? "
@@ -81,7 +88,7 @@ _STARTS = r"(?<![\p{L}\p{N}])"
 _FORMS = "|".join(f"(?:{p})" for p in PATTERNS[3:])
 ANY = rf"{_STARTS}(?:{'|'.join(f'(?:{p})' for p in PATTERNS[:3])}|(?=[+(0-9A-Z])(?:{_FORMS}))"
 #: A title or given names, and the surname behind them.
-PERSON = rf"(?=[\p{{Lu}}г]){_STARTS}(?:{_GIVEN}|(?:{TITLES})\.?)(?:{_BETWEEN}{_GIVEN})*{_BETWEEN}{_SURNAME}"
+PERSON = rf"(?=[\p{{Lu}}г]){_STARTS}(?!{_AN_ARTICLE}(?:{_WORDS_TOO})(?!\p{{L}}))(?:{_GIVEN}|(?:{TITLES})\.?)(?:{_BETWEEN}{_GIVEN})*{_BETWEEN}{_SURNAME}"
 #: Cheap signs that a text may hold personal data other than names.
 SIGNS = rf"[0-9@]|AKIA|{_KEYWORD}\s{{0,3}}[=:]"
 MOST_ATTEMPTS = 60
@@ -115,13 +122,26 @@ def kind_of(value: Column) -> Column:
     )
 
 
+def _family_name(value: Column) -> Column:
+    """A surname as a man bears it."""
+    for stem, his, hers in ENDINGS:
+        value = F.regexp_replace(value, rf"(?<=\p{{L}}{{2}}){stem}{hers}$", f"$1{his}")
+    return value
+
+
+def _as_hers(value: Column) -> Column:
+    for stem, his, hers in ENDINGS:
+        value = F.regexp_replace(value, rf"{stem}{his}$", f"$1{hers}")
+    return value
+
+
 def _core(kind: Column, value: Column) -> Column:
     """What two spellings of one value have in common."""
     return (
         F.when(kind == "mail", F.lower(value))
         .when(kind == "phone", F.right(_digits(value), F.lit(10)))
         .when(kind == "card", _digits(value))
-        .when(kind == "surname", F.initcap(value))
+        .when(kind == "surname", _family_name(F.initcap(value)))
         .otherwise(value)
     )
 
@@ -168,11 +188,14 @@ def _invented(key: str, kind: Column, core: Column, attempt: Column, stream: Col
     card = F.concat(F.left(open_card, F.length(core) - 1), ((10 - _luhn_rest(open_card)) % 10).cast("string"))
 
     def name(script: str) -> Column:
+        """Four syllables, one more for every second attempt, and the ending of the name it stands for."""
         parts = F.array(*[F.lit(s) for s in SYLLABLES[script].split()])
-        return F.initcap(F.concat(*[F.element_at(parts, number(F.lit(n)) % 32 + 1) for n in range(4)]))
+        syllables = F.transform(F.sequence(F.lit(0), 3 + F.floor(attempt / 2).cast("int")), lambda n: F.element_at(parts, number(n) % 32 + 1))
+        ending = F.regexp_extract(core, "(?:" + "|".join(stem + his for stem, his, _ in ENDINGS) + ")$", 0)
+        return F.concat(F.initcap(F.array_join(syllables, "")), ending)
 
-    code = F.when(core.startswith("AKIA"), F.concat(F.lit("AKIA"), like(F.substring(core, 5, 1000)))).when(
-        core.rlike(r"^[A-Z]{2}\d{2}"), F.concat(F.left(core, F.lit(2)), like(F.substring(core, 3, 1000)))
+    code = F.when(core.startswith("AKIA"), F.concat(F.lit("AKIA"), like(F.substring(core, F.lit(5), F.length(core))))).when(
+        core.rlike(r"^[A-Z]{2}\d{2}"), F.concat(F.left(core, F.lit(2)), like(F.substring(core, F.lit(3), F.length(core))))
     )
     return (
         F.when(kind == "mail", mail)
@@ -231,6 +254,8 @@ def _in_form_of(kind: Column, value: Column, replacement: Column) -> Column:
         return F.when(c.rlike(r"\d") & (behind <= F.length(replacement)), taken).otherwise(c)
 
     laid_out = F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), at), "")
+    spelled = F.initcap(value)
+    replacement = F.when((kind == "surname") & (spelled != _family_name(spelled)), _as_hers(replacement)).otherwise(replacement)
     shouted = kind.isin("mail", "surname") & (value == F.upper(value))
     return F.when(kind.isin("phone", "card"), laid_out).when(shouted, F.upper(replacement)).otherwise(replacement)
 
