@@ -109,7 +109,7 @@ def _by_shard(total: int, key: int, size: int):
 
 
 def _whole_shards(size: int):
-    """Each shard as one value, its records in order with a line feed between them."""
+    """Each shard's records in order, ``BLOCK`` of them a row with a line feed between them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["shard"], rows=1):
@@ -123,8 +123,9 @@ def _whole_shards(size: int):
                     rows = np.frombuffer(zstandard.decompress(squeezed.as_py()), np.uint8).reshape(-1, size)
                     records[places[at : at + len(rows)], :size] = rows
                     at += len(rows)
-                value = pa.array([records.tobytes()[:-1]], pa.binary())  # the writer ends the last record
-                yield pa.RecordBatch.from_arrays([part["shard"].combine_chunks()[:1], value], names=["shard", "value"])
+                for at in range(0, len(records), BLOCK):
+                    value = pa.array([records[at : at + BLOCK].tobytes()[:-1]], pa.binary())  # the writer ends the last record
+                    yield pa.RecordBatch.from_arrays([part["shard"][:1].combine_chunks(), pa.array([at], pa.int32()), value], names=["shard", "at", "value"])
 
     return run
 
@@ -152,7 +153,8 @@ def write_in_training_order(docs: DataFrame, path: str, ranks_file: str, key: in
         .mapInArrow(_by_shard(total, key, size), "shard int, places array<int>, ids binary")
         .repartitionByRange(max(1, -(-total // SEQUENCES_A_SHARD)), "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(_whole_shards(size), "shard int, value binary")
+        .mapInArrow(_whole_shards(size), "shard int, at int, value binary")
+        .sortWithinPartitions("shard", "at")
         .select("shard", F.col("value").cast("string").alias("value"))  # the bytes as they are
         .write.partitionBy("shard")
         .text(path)

@@ -46,6 +46,7 @@ def test_slots_are_a_permutation(total):
 
 def test_stored_sequences_hold_every_token(spark, monkeypatch):
     monkeypatch.setattr(ordering, "SEQUENCES_A_SHARD", 7)
+    monkeypatch.setattr(ordering, "BLOCK", 3)
     texts = [None, "", "one two", "ünder " * 50, "x y z " * 400] * 6
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id bigint, text string, shard string")
     path = new_work_dir(spark, "test-order") + "/shards"
