@@ -124,3 +124,29 @@ def test_action_queue_and_concentration(enriched):
     shares = {(r.entity, r.child): (r["rank"], r.pct, r.band, r.dependency) for r in profiles.profile_concentration(enriched, WEEK).collect()}
     assert (shares["p1", "Loss"], shares["p1", "Critical"], shares["p1", "Small"]) == ((1, 60, "high", True), (2, 30, "medium", True), (3, 10, "low", True))
     assert shares["Good", "p3"] == (1, 100, "high", True)
+
+
+def test_periods_are_compared_with_those_before(enriched):
+    found = {(r.period, r.metric): tuple(r)[2:] for r in periods.period_comparisons(enriched, WEEK, TODAY).collect()}
+    assert len(found) == 15
+    assert found["day", "revenue"] == (0.0, 3100.0, -3100.0, -100.0)
+    assert found["week", "revenue"] == (5300.0, 170.0, 5130.0, 3017.6)
+    assert found["week", "profit"] == (3973.0, 120.0, 3853.0, 3210.8)
+    assert found["week", "installs"] == (25.0, 0.0, 25.0, None)
+    assert found["month", "conversions"] == (48.0, 0.0, 48.0, None)
+
+
+def test_weekly_report_ends_with_the_last_whole_week(enriched):
+    weeks = tuples(periods.weekly_report(enriched, WEEK, date(2024, 1, 22)))
+    assert len(weeks) == 8 and weeks[0][:3] == (date(2023, 11, 27), "W48", 0.0)
+    assert weeks[-2] == (date(2024, 1, 8), "W2", 170.0, 50.0, 120.0, 70.59, 2, 0, None, None)
+    assert weeks[-1] == (date(2024, 1, 15), "W3", 5300.0, 1327.0, 3973.0, 74.96, 46, 25, 3017.6, 3210.8)
+
+
+def test_monthly_report_ends_with_the_month_to_date(enriched):
+    months = tuples(periods.monthly_report(enriched, WEEK, TODAY))
+    assert len(months) == 6 and months[0][:3] == (date(2023, 8, 1), date(2023, 8, 31), "Aug 2023")
+    money = (5470.0, 1377.0, 4093.0, 74.83, 48, 25, None, None)
+    assert months[-1] == (date(2024, 1, 1), TODAY, "Jan 2024", *money)
+    merged = tuples(periods.monthly_report(enriched, WEEK, TODAY, merge_current=True))
+    assert merged[-1] == (date(2023, 12, 1), TODAY, "Dec 2023", *money)
