@@ -7,6 +7,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from campaign_lens.functions.text import normalise_offer_id
@@ -88,6 +89,23 @@ def test_exported_file_reads_back_as_it_was(spark, tmp_path):
         assert list(csv.reader(written)) == [["offerName", "errors", "city"], [" Game A ", 'say "hi", ok', "x\\"], ["b", "", ""]]
 
 
+def test_rows_of_one_file_are_made_and_sorted_by_many_tasks(spark, tmp_path):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    rows = spark.range(1000).repartition(4).orderBy(F.col("id").desc()).select("id", task("id").alias("task"))
+    with_parts = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = write_export_csv(rows, str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_parts)
+    [file] = (tmp_path / "out").glob("*.csv")
+    with open(file, newline="") as lines:
+        found = [(int(r["id"]), int(r["task"])) for r in csv.DictReader(lines)]
+    assert [i for i, _ in found] == list(range(999, -1, -1))
+    assert len({t for _, t in found}) > 1
+    assert [tuple(r) for r in written.collect()] == found
+
+
 def test_a_batch_replayed_after_a_crash_leaves_no_stale_day(spark, tmp_path, monkeypatch):
     state, summary, staging = (str(tmp_path / n) for n in ("state", "summary", "staging"))
 
